@@ -84,4 +84,4 @@ def parse_iso_instant(text: Column | str) -> Column:
     local = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), seconds)
     sign = F.when(part(9) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = sign * (num(10) * 60 + num(11))
-    return F.when(text.rlike(ISO_DATE), F.timestampadd("MINUTE", -offset_minutes, local))
+    return F.when(text.rlike(ISO_DATE), F.timestamp_add("MINUTE", -offset_minutes, local))

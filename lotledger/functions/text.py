@@ -51,11 +51,16 @@ def contains_text(columns: list[str], term: str | None) -> Column | None:
 
 
 def format_amount(c: Column | str, decimals: int = 2) -> Column:
-    """Fixed decimals with thousands separators, halves rounded away from zero: ``-1,234.50``.
+    """Fixed decimals with thousands separators: ``1,234,567.89``, ``-1,234.50``, ``0.00``.
 
-    The stored double's exact decimal value is rounded (``round`` on decimals is HALF_UP),
-    so ties are decided on the value as written, not on its binary approximation.
+    Rounding follows the stored double's exact binary value, as JavaScript's ``toFixed``
+    does: 1.005 is slightly below 1.005 and prints ``1.00``.  A value exactly halfway
+    (such as 0.125, which is exact in binary) rounds away from zero.  ``format_number``
+    rounds the exact value half-to-even, so exact ties are rounded as decimals first.
     """
     c = F.col(c) if isinstance(c, str) else c
-    exact = c.cast("decimal(38,10)")
-    return F.format_number(F.round(exact, decimals), decimals)
+    scale = float(10 ** decimals)
+    scaled = F.abs(c) * F.lit(scale)
+    exact_tie = ((c * F.lit(8.0)) == F.floor(c * F.lit(8.0))) & ((scaled - F.floor(scaled)) == F.lit(0.5))
+    tie_text = F.format_number(F.round(c.cast("decimal(38,10)"), decimals), decimals)
+    return F.when(exact_tie, tie_text).otherwise(F.format_number(c, decimals))
