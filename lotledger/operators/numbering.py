@@ -38,21 +38,33 @@ def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+# Inputs up to this many rows are numbered by one window task: the bound is checked by a
+# count first, and a plain window over a total order needs no materialisation.
+SMALL_INPUT_ROWS = 200_000
+
+
 def number_rows(
     df: DataFrame,
     order_by: list,
     group_by: list[str] | tuple = (),
     name: str = "row_number",
     slices: int | None = None,
+    small_rows: int = SMALL_INPUT_ROWS,
 ) -> DataFrame:
     """Add a 1-based ``name`` column numbering rows by ``order_by`` within each ``group_by`` group.
 
-    The order must be total (no ties) for the numbering to be deterministic.  Work is
-    spread over ``slices`` range partitions (default: the session's shuffle partitions).
+    The order must be total (no ties) for the numbering to be deterministic.  An input of
+    at most ``small_rows`` rows (counted first) is numbered with a window; a larger one is
+    spread over ``slices`` range partitions (default: the session's shuffle partitions),
+    so no task holds more than its slice even when one group is a third of the rows.
     """
     spark = df.sparkSession
     group_by = list(group_by)
     keys = _as_cols(group_by) + _as_cols(order_by)
+    if small_rows and df.count() <= small_rows:
+        w = Window.partitionBy(*_as_cols(group_by)).orderBy(*_as_cols(order_by)) if group_by else \
+            Window.orderBy(*_as_cols(order_by))
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n, *keys)

@@ -315,12 +315,17 @@ def cascade_delete(spark: SparkSession, location: str) -> DataFrame:
 AUDIT_ENTRY = "array<struct<key:string,currentValue:string,previousValue:string>>"
 
 
-def audit_entries(cs: ChangeSet) -> DataFrame:
-    """One audit row per change by a known actor: outcome, error text, field diff and target."""
+def audit_entries(cs: ChangeSet, judged: DataFrame | None = None) -> DataFrame:
+    """One audit row per change by a known actor: outcome, error text, field diff and target.
+
+    ``judged`` gives the status-rule verdicts when edits were judged in rounds; by default
+    each edit is judged against the stored row.
+    """
     outcomes = cs.outcomes()
     known = cs.t["staff_users"].select(F.col("user_id").alias("actor_user_id")).distinct()
     rows = outcomes.join(F.broadcast(known), "actor_user_id", "left_semi")
-    guard = cs.transitions().select("change_id", F.col("allowed").alias("_allowed"), F.col("reason").alias("_reason"))
+    verdicts = judged if judged is not None else cs.transitions()
+    guard = verdicts.select("change_id", F.col("allowed").alias("_allowed"), F.col("reason").alias("_reason"))
     rows = rows.join(guard, "change_id", "left")
     ok = (F.col("outcome") == "accepted") & F.coalesce(F.col("_allowed"), F.lit(True))
     error = F.when(~ok, F.when(F.col("outcome") != "accepted", F.col("outcome")).otherwise(F.col("_reason")))

@@ -92,11 +92,12 @@ class VersionedStore:
         folder = self.manifest(version)["tables"][table]
         return folder if folder.startswith("/") or "://" in folder else f"{self.root}/{folder}"
 
-    def publish(self, tables: dict[str, DataFrame], base: dict[str, str] | None = None) -> int:
+    def publish(self, tables: dict[str, DataFrame], base: dict[str, str] | None = None, tag: str | None = None) -> int:
         """Write ``tables`` as the next version and mark it complete; returns the version number.
 
         Tables not given keep the folder they had in the latest version (or ``base``, a map of
         table -> folder outside this store, used for the first version over stored tables).
+        ``tag`` is kept in the manifest (a stream records its batch id there).
         """
         lock = self._path("_lock")
         try:
@@ -111,7 +112,7 @@ class VersionedStore:
                 folder = f"v{version}/{name}"
                 df.write.mode("overwrite").parquet(f"{self.root}/{folder}")
                 folders[name] = folder
-            manifest = {"version": version, "tables": folders}
+            manifest = {"version": version, "tables": folders, "tag": tag}
             self._write_text(self._path("_manifests", f"v{version}.json"), json.dumps(manifest, sort_keys=True))
             return version
         finally:
