@@ -85,3 +85,10 @@ def parse_iso_instant(text: Column | str) -> Column:
     sign = F.when(part(9) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = sign * (num(10) * 60 + num(11))
     return F.when(text.rlike(ISO_DATE), F.timestamp_add("MINUTE", -offset_minutes, local))
+
+
+def repair_dates(df, columns: list[str], now):
+    """Replace date text that is not a valid ISO-8601 date or date-time by ``now``, as timestamps."""
+    for c in columns:
+        df = df.withColumn(c, F.coalesce(parse_iso_instant(F.col(c)), ts_literal(now)))
+    return df

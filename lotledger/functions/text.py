@@ -64,3 +64,21 @@ def format_amount(c: Column | str, decimals: int = 2) -> Column:
     exact_tie = ((c * F.lit(8.0)) == F.floor(c * F.lit(8.0))) & ((scaled - F.floor(scaled)) == F.lit(0.5))
     tie_text = F.format_number(F.round(c.cast("decimal(38,10)"), decimals), decimals)
     return F.when(exact_tie, tie_text).otherwise(F.format_number(c, decimals))
+
+
+def coerce_booleans(df, columns: list[str], strict: bool = True):
+    """Read text columns as booleans.
+
+    Strict: true only for exactly ``true``, anything else false.  Lenient: ``true`` or
+    ``false`` in any case; other text becomes null in the boolean column and stays as it was
+    in ``<column>_text``.
+    """
+    for c in columns:
+        text = F.col(c)
+        if strict:
+            df = df.withColumn(c, F.coalesce(text == F.lit("true"), F.lit(False)))
+        else:
+            lowered = F.lower(text)
+            df = df.withColumn(f"{c}_text", text).withColumn(
+                c, F.when(lowered.isin("true", "false"), lowered == F.lit("true")))
+    return df

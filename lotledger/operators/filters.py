@@ -75,6 +75,20 @@ def filter_ids(df: DataFrame, key: str, include=None, exclude=None) -> DataFrame
     return df
 
 
+def search_by_parent(df: DataFrame, parent: DataFrame, key: str, columns: list[str], term: str | None,
+                     parent_key: str | None = None) -> DataFrame:
+    """Rows whose parent (matched on ``key``) matches the text search on ``columns``.
+
+    Used for orders by supplier or contact name and batches by product name; an absent or
+    empty term keeps every row.  The matching parents are applied as a semi join.
+    """
+    cond = contains_text(columns, term)
+    if cond is None:
+        return df
+    found = parent.where(cond).select(F.col(parent_key or key).alias(key))
+    return df.join(found, key, "left_semi")
+
+
 def filter_item_type(items: DataFrame, item_type: str | None) -> DataFrame:
     """Exact, case-sensitive equality on the item type; None keeps all."""
     if item_type is None:

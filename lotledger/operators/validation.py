@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_iso_instant
+from ..functions.cache import per_context
 from ..schema import (
     BATCH_STATUSES, DRAW_STATUSES, ITEM_TYPES, PURCHASE_STATUSES, ROLES, SALE_STATUSES, SALES_CHANNELS, UNITS,
 )
@@ -281,8 +282,7 @@ ERRORS = {
 }
 
 
-def validate_all(documents: DataFrame) -> DataFrame:
-    """Errors and validity for changes of every entity at once (typed columns ``doc_<entity>``)."""
+def _all_errors() -> Column:
     field_errors = F.lit(None).cast(ERROR_TYPE)
     doc = F.lit(None)
     for entity, fn in reversed(list(ERRORS.items())):
@@ -291,9 +291,16 @@ def validate_all(documents: DataFrame) -> DataFrame:
     # An entity without a document shape (or a document that is JSON null) has nothing to validate.
     unparsed = F.array(F.struct(F.lit("").alias("path"), F.lit("unparseable").alias("rule"))).cast(ERROR_TYPE)
     missing = F.array(F.struct(F.lit("").alias("path"), F.lit("required").alias("rule"))).cast(ERROR_TYPE)
-    errors = (
+    return (
         F.when(~F.col("parsed"), unparsed)
         .when(~F.coalesce(doc, F.lit(False)), missing)
         .otherwise(F.coalesce(field_errors, F.array().cast(ERROR_TYPE)))
     )
-    return documents.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+
+
+_errors_column = per_context(_all_errors)
+
+
+def validate_all(documents: DataFrame) -> DataFrame:
+    """Errors and validity for changes of every entity at once (typed columns ``doc_<entity>``)."""
+    return documents.withColumn("errors", _errors_column()).withColumn("valid", F.size("errors") == 0)

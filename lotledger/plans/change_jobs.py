@@ -15,13 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import as_double, dec, exact_sum
 from ..operators import changes as ch
 from ..operators.numbering import reliable_checkpoint
 from ..schema import DOCUMENTS, ENTITY_TABLES, KEYS, LEDGER_TABLES, TABLES
 from ..sources.tables import Ledger, table_path
 from ..sources.versions import VersionedStore, store_root
-from .admission import DOCUMENT_ENTITIES, ChangeSet
+from .admission import ChangeSet
 
 
 def _store(spark: SparkSession, location: str, purpose: str) -> tuple[VersionedStore, dict[str, str]]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import document_code
 from ..functions.dates import created_between
 from ..functions.text import contains_text, item_label
-from ..operators.filters import filter_all, filter_ids, filter_item_type, page_rows
+from ..operators.filters import filter_all, filter_ids, filter_item_type, page_rows, search_by_parent
 from ..operators.nesting import attach_parent, nest_children
 from ..schema import TABLES
 from ..sources.tables import Ledger
@@ -42,19 +42,12 @@ def list_suppliers(spark: SparkSession, location: str, search: str | None = None
     ).orderBy(F.col("id_seq").desc())
 
 
-def _suppliers_matching(suppliers: DataFrame, search: str | None) -> DataFrame | None:
-    cond = contains_text(["supplier_name", "contact_name"], search)
-    return None if cond is None else suppliers.where(cond).select("supplier_id")
-
-
 def list_purchase_orders(spark: SparkSession, location: str, search: str | None = None, start=None, end=None,
                          page: int = 1, take: int | None = None) -> DataFrame:
     """Purchase orders with code, supplier, ordering user, and lines with totals and item labels."""
     t = Ledger(spark, location)
     po = filter_all(t["purchase_orders"], [created_between("created_at", start, end)])
-    found = _suppliers_matching(t["suppliers"], search)
-    if found is not None:
-        po = po.join(found, "supplier_id", "left_semi")
+    po = search_by_parent(po, t["suppliers"], "supplier_id", ["supplier_name", "contact_name"], search)
     po = _page(po, page, take)
     lines = t["purchase_lines"]
     if take is not None:
@@ -111,9 +104,7 @@ def list_batch_orders(spark: SparkSession, location: str, search: str | None = N
     """
     t = Ledger(spark, location)
     b = filter_all(t["batch_orders"], [created_between("created_at", start, end)])
-    cond = contains_text(["item_name"], search)
-    if cond is not None:
-        b = b.join(t["catalog_items"].where(cond).select("inventory_id"), "inventory_id", "left_semi")
+    b = search_by_parent(b, t["catalog_items"], "inventory_id", ["item_name"], search)
     b = _page(b, page, take)
     labels = _labels(t["catalog_items"])
     lines = t["batch_lines"]
@@ -162,10 +153,8 @@ def purchase_order_options(spark: SparkSession, location: str, search: str | Non
                            exclude=None) -> DataFrame:
     """Value and PO- code pairs of purchase orders, searchable by supplier."""
     t = Ledger(spark, location)
-    po = t["purchase_orders"]
-    found = _suppliers_matching(t["suppliers"], search)
-    if found is not None:
-        po = po.join(found, "supplier_id", "left_semi")
+    po = search_by_parent(t["purchase_orders"], t["suppliers"], "supplier_id", ["supplier_name", "contact_name"],
+                          search)
     po = filter_ids(po, "purchase_order_id", include, exclude)
     return po.select(F.col("purchase_order_id").alias("value"), document_code("PO", "id_seq").alias("label"))
 
@@ -174,10 +163,7 @@ def batch_order_options(spark: SparkSession, location: str, search: str | None =
                         exclude=None) -> DataFrame:
     """Value and BO- code pairs of batches, searchable by product name."""
     t = Ledger(spark, location)
-    b = t["batch_orders"]
-    cond = contains_text(["item_name"], search)
-    if cond is not None:
-        b = b.join(t["catalog_items"].where(cond).select("inventory_id"), "inventory_id", "left_semi")
+    b = search_by_parent(t["batch_orders"], t["catalog_items"], "inventory_id", ["item_name"], search)
     b = filter_ids(b, "batch_order_id", include, exclude)
     return b.select(F.col("batch_order_id").alias("value"), document_code("BO", "id_seq").alias("label"))
 

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import document_code
 from ..functions.dates import created_between, month_start, ts_literal
 from ..functions.money import as_double, dec, exact_sum, minus, times, zero
 from ..functions.text import contains_text

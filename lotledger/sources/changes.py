@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
+from ..functions.cache import per_context
 from ..operators.numbering import number_rows
 from ..schema import DOCUMENTS
 
@@ -68,6 +69,23 @@ def _object_ok(v: Column, shape: StructType) -> Column:
     return ok
 
 
+def _shape_columns():
+    v = F.col("_v")
+    shape_ok = F.lit(False)
+    for entity in reversed(list(DOCUMENTS)):
+        shape_ok = F.when(F.col("entity") == F.lit(entity), _object_ok(v, DOCUMENTS[entity])).otherwise(shape_ok)
+    parsed = F.col("document").isNull() | F.coalesce(shape_ok, F.lit(False))
+    keys = F.coalesce(F.json_object_keys(F.col("document")), F.array().cast("array<string>"))
+    typed = [
+        F.when(F.col("entity") == F.lit(entity), F.try_variant_get(v, "$", shape.simpleString())).alias(f"doc_{entity}")
+        for entity, shape in DOCUMENTS.items()
+    ]
+    return parsed.alias("parsed"), keys.alias("sent_fields"), typed
+
+
+shape_columns = per_context(_shape_columns)
+
+
 def typed_documents(changes: DataFrame) -> DataFrame:
     """Distinct changes with ``parsed``, ``sent_fields`` and one typed column ``doc_<entity>`` per entity.
 
@@ -77,19 +95,10 @@ def typed_documents(changes: DataFrame) -> DataFrame:
     documents of that entity and is null elsewhere.  The JSON text is parsed once per row.
     """
     rows = distinct_changes(changes).withColumn("_v", F.try_parse_json(F.col("document")))
-    v = F.col("_v")
-    shape_ok = F.lit(False)
-    for entity in reversed(list(DOCUMENTS)):
-        shape_ok = F.when(F.col("entity") == F.lit(entity), _object_ok(v, DOCUMENTS[entity])).otherwise(shape_ok)
-    parsed = F.col("document").isNull() | F.coalesce(shape_ok, F.lit(False))
-    keys = F.coalesce(F.json_object_keys(F.col("document")), F.array().cast("array<string>"))
-    out = rows.select(*ENVELOPE, "document", "_v", parsed.alias("parsed"), keys.alias("sent_fields"))
+    parsed, keys, typed = shape_columns()
+    out = rows.select(*ENVELOPE, "document", "_v", parsed, keys)
     # Typed documents are read for every entity's rows; consumers look at them only where
     # ``parsed`` holds, so the (costly) shape check is not repeated per column.
-    typed = [
-        F.when(F.col("entity") == F.lit(entity), F.try_variant_get(v, "$", shape.simpleString())).alias(f"doc_{entity}")
-        for entity, shape in DOCUMENTS.items()
-    ]
     return out.select(*ENVELOPE, "document", "parsed", "sent_fields", *typed)
 
 
@@ -100,6 +109,22 @@ def parse_documents(changes: DataFrame, entity: str) -> DataFrame:
                        F.when(F.col("parsed"), F.col(f"doc_{entity}")).alias("doc"))
 
 
+def read_documents(spark, path: str, entity: str) -> DataFrame:
+    """Load JSON documents of one entity, one per line, from files; malformed lines are kept.
+
+    Every line becomes a row with its raw text, ``parsed`` and the typed ``doc`` (null when
+    the line is not a document of the entity's shape), so rejected input stays visible.
+    """
+    raw = spark.read.text(path).select(F.col("value").alias("document"))
+    rows = raw.select(
+        F.xxhash64("document").alias("change_id"), F.lit(None).cast("string").alias("actor_user_id"),
+        F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(entity).alias("entity"), F.lit("post").alias("op"),
+        F.lit(None).cast("string").alias("target_id"), "document")
+    docs = typed_documents(rows)
+    return docs.select("document", "parsed", "sent_fields",
+                       F.when(F.col("parsed"), F.col(f"doc_{entity}")).alias("doc"))
+
+
 def read_change_documents(changes: DataFrame) -> DataFrame:
     """Every distinct change with whether its document parses under its entity's shape.
 

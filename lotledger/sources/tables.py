@@ -46,6 +46,13 @@ def scan_table(spark: SparkSession, location: str, name: str, path: str | None =
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+def write_table(df: DataFrame, location: str, name: str, mode: str = "append") -> None:
+    """Append rows to, or overwrite, one declared table; columns are taken in declared order."""
+    declared = TABLES[name]
+    df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]).write.mode(mode).parquet(
+        table_path(location, name))
+
+
 class Ledger:
     """The ledger tables of one location, each read on first use.
 

@@ -2,7 +2,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lotledger.functions.codes import document_code, strip_prefix
 from lotledger.functions.dates import parse_iso_instant
@@ -95,3 +94,26 @@ def test_parse_iso_instant(spark):
     got = [r[0] for r in df.select(parse_iso_instant("t")).collect()]
     assert got == [dt.datetime(2025, 10, 29, 18, 4, 45, 634000), dt.datetime(2025, 1, 1),
                    dt.datetime(2025, 1, 1, 2, 0), None, None, None, None, dt.datetime(2025, 1, 1, 10, 0)]
+
+
+def test_search_by_parent_is_literal(spark):
+    parents = spark.createDataFrame([("S1", "100% Pure"), ("S2", "Acme_Co")], "supplier_id string, supplier_name string")
+    orders = spark.createDataFrame([("P1", "S1"), ("P2", "S2"), ("P3", "S2")], "purchase_order_id string, supplier_id string")
+    from lotledger.operators.filters import search_by_parent
+    got = sorted(r.purchase_order_id for r in search_by_parent(orders, parents, "supplier_id", ["supplier_name"], "0%").collect())
+    assert got == ["P1"]
+    got = sorted(r.purchase_order_id for r in search_by_parent(orders, parents, "supplier_id", ["supplier_name"], "_co").collect())
+    assert got == ["P2", "P3"]
+    assert search_by_parent(orders, parents, "supplier_id", ["supplier_name"], "").count() == 3
+
+
+def test_boolean_and_date_helpers(spark):
+    from lotledger.functions.dates import repair_dates
+    from lotledger.functions.text import coerce_booleans
+    df = spark.createDataFrame([("true", "2025-01-02"), ("TRUE", "nope"), ("yes", None)], "flag string, d string")
+    strict = [r.flag for r in coerce_booleans(df, ["flag"]).collect()]
+    assert strict == [True, False, False]
+    lenient = [(r.flag, r.flag_text) for r in coerce_booleans(df, ["flag"], strict=False).collect()]
+    assert lenient == [(True, "true"), (True, "TRUE"), (None, "yes")]
+    now = dt.datetime(2026, 1, 1)
+    assert [r.d for r in repair_dates(df, ["d"], now).collect()] == [dt.datetime(2025, 1, 2), now, now]
