@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import document_code
 from ..functions.money import as_double, dec, exact_sum, minus, times, zero
 from .numbering import number_rows
+from .skew import split_join
 
 
 def drawn_per_lot(draws: DataFrame) -> DataFrame:
@@ -28,10 +29,14 @@ def drawn_per_lot(draws: DataFrame) -> DataFrame:
 
 
 def cost_draws(draws: DataFrame, lots: DataFrame) -> DataFrame:
-    """Each draw with its lot's item and unit cost; draws naming no stored lot are dropped."""
+    """Each draw with its lot's item and unit cost; draws naming no stored lot are dropped.
+
+    The join is row by row, so the few lots that carry a large share of all draws are
+    joined by broadcast (see :mod:`lotledger.operators.skew`).
+    """
     lot_cols = lots.select("item_stock_in_id", "inventory_id", "cost")
     return (
-        draws.join(lot_cols, "item_stock_in_id", "inner")
+        split_join(draws, lot_cols, "item_stock_in_id")
         .select(
             "item_stock_out_id", "item_stock_in_id", "quantity", "status",
             "batch_order_details_id", "sales_details_id", "inventory_id", "cost",

@@ -17,6 +17,7 @@ from ..functions.money import as_double, dec, exact_sum, minus, times, zero
 from ..functions.text import contains_text
 from ..operators import stock as st
 from ..operators.filters import page_rows, with_count
+from ..operators.skew import split_join
 from ..schema import KEYS, REFERENCES
 from ..sources.tables import Ledger
 
@@ -236,7 +237,7 @@ def draw_item_mismatch(spark: SparkSession, location: str) -> DataFrame:
     lots = t["stock_lots"].select("item_stock_in_id", F.col("inventory_id").alias("lot_item"))
     bl = t["batch_lines"].select("batch_order_details_id", F.col("inventory_id").alias("_batch_item"))
     sl = t["sale_details"].select("sales_details_id", F.col("inventory_id").alias("_sale_item"))
-    j = draws.join(lots, "item_stock_in_id").join(bl, "batch_order_details_id", "left").join(
+    j = split_join(draws, lots, "item_stock_in_id").join(bl, "batch_order_details_id", "left").join(
         sl, "sales_details_id", "left"
     )
     line_item = F.coalesce(F.col("_batch_item"), F.col("_sale_item"))

@@ -117,3 +117,14 @@ def test_boolean_and_date_helpers(spark):
     assert lenient == [(True, "true"), (True, "TRUE"), (None, "yes")]
     now = dt.datetime(2026, 1, 1)
     assert [r.d for r in repair_dates(df, ["d"], now).collect()] == [dt.datetime(2025, 1, 2), now, now]
+
+
+def test_split_join_equals_plain_join(spark):
+    from lotledger.operators.skew import split_join
+    big = spark.createDataFrame([("hot", i) for i in range(500)] + [(f"k{i}", i) for i in range(50)] + [("none", 1)],
+                                "k string, v int")
+    keyed = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(50)], "k string, label string")
+    for how in ("inner", "left"):
+        got = sorted(split_join(big, keyed, "k", how).select("k", "v", "label").collect())
+        want = sorted(big.join(keyed, "k", how).select("k", "v", "label").collect())
+        assert got == want
