@@ -40,10 +40,8 @@ def max_seq(table: DataFrame) -> DataFrame:
 def continue_numbers(rows: DataFrame, stored: DataFrame, order_by: list, name: str = "id_seq") -> DataFrame:
     """Number ``rows`` after the stored table's maximum, in ``order_by`` order."""
     ranked = number_rows(rows, order_by, name="_rank")
-    base = F.broadcast(max_seq(stored).withColumn("_one", F.lit(1)))
-    return ranked.withColumn("_one", F.lit(1)).join(base, "_one").withColumn(
-        name, (F.col("_base") + F.col("_rank")).cast("bigint")
-    ).drop("_one", "_base", "_rank")
+    base = max_seq(stored).scalar()
+    return ranked.withColumn(name, (base + F.col("_rank")).cast("bigint")).drop("_rank")
 
 
 def _ts_or(text: Column, fallback: Column) -> Column:

@@ -122,6 +122,6 @@ def page_rows(df: DataFrame, order_col: str, page: int = 1, take: int | None = 5
 
 
 def with_count(rows: DataFrame, matching: DataFrame, name: str = "count") -> DataFrame:
-    """Add the number of ``matching`` rows to every row of ``rows`` (a one-row broadcast)."""
-    total = matching.agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
-    return rows.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    """Add the number of ``matching`` rows to every row of ``rows``, as a scalar subquery."""
+    total = matching.agg(F.count(F.lit(1)).alias(name)).scalar()
+    return rows.withColumn(name, total)
