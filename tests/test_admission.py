@@ -108,3 +108,12 @@ def test_whole_data_outcome_per_change(spark, data_dir):
     assert out.count() == out.select("change_id").distinct().count()
     assert out.count() == docs.where("entity != 'account'").count()
     assert {r.outcome for r in out.collect()} <= set(ad.OUTCOMES)
+
+
+@pytest.mark.parametrize("name", ["dedupe_change_requests", "check_actor_roles"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_envelope_checks_match_reference_sql(spark, data_dir, name, scale):
+    from lotledger.plans.sql import reference_sql
+    from tests.helpers import assert_matches_sql
+    location = os.path.join(data_dir, scale)
+    assert_matches_sql(getattr(ad, name)(spark, location), location, reference_sql(name))
