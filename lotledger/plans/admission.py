@@ -46,9 +46,9 @@ def admins(users: DataFrame) -> DataFrame:
 class ChangeSet:
     """A change set read against a ledger, with each stage built once and reused.
 
-    With ``materialize`` the parsed documents and the outcomes are written once to the
-    shared checkpoint folder; the jobs that write tables use that, so every later step reads
-    the same admitted rows and its plan stays small.
+    The parsed and validated documents are written once to the shared checkpoint folder;
+    with ``materialize`` the outcomes are too.  The jobs that write tables use that, so every
+    later step reads the same admitted rows and its plan stays small.
     """
 
     def __init__(self, t: Ledger, changes: DataFrame | None = None, materialize: bool = False):
@@ -64,8 +64,15 @@ class ChangeSet:
         return self._memo[name]
 
     def documents(self) -> DataFrame:
-        """Distinct changes with ``parsed``, ``sent_fields``, typed ``doc_<entity>``, errors and validity."""
-        return self._keep("documents", lambda: v.validate_all(typed_documents(self.changes)))
+        """Distinct changes with ``parsed``, ``sent_fields``, typed ``doc_<entity>``, errors and validity.
+
+        Always materialised: every check reads a different subset of its columns, so column
+        pruning would otherwise give each check its own copy of the parse and validation.
+        """
+        if "documents" not in self._memo:
+            self._memo["documents"] = reliable_checkpoint(distinct_changes(
+                v.validate_all(typed_documents(self.changes, distinct=False))))
+        return self._memo["documents"]
 
     def parsed(self, entity: str) -> DataFrame:
         d = self.documents().where(F.col("entity") == entity)
@@ -136,15 +143,17 @@ class ChangeSet:
                           (F.coalesce("_stored", F.lit(False)) | earlier).alias("taken"))
 
     def target_exists(self) -> DataFrame:
-        """Per distinct edit or delete: whether its target is a stored row of its entity's table."""
-        parts = []
-        for entity, table in ENTITY_TABLES.items():
-            keys = self.t[table].select(F.col(KEYS[table]).alias("target_id")).distinct().withColumn("stored", F.lit(True))
-            rows = self.documents().where(
-                (F.col("entity") == entity) & F.col("op").isin("patch", "delete")).select("change_id", "target_id")
-            parts.append(rows.join(keys, "target_id", "left").select(
-                "change_id", F.coalesce("stored", F.lit(False)).alias("target_stored")))
-        return _union(parts)
+        """Per distinct edit or delete: whether its target is a stored row of its entity's table.
+
+        The keys of all entity tables are matched in one join on (entity, key).
+        """
+        keys = _union([
+            self.t[table].select(F.lit(entity).alias("entity"), F.col(KEYS[table]).alias("target_id"))
+            for entity, table in ENTITY_TABLES.items()
+        ]).distinct().withColumn("stored", F.lit(True))
+        rows = self.documents().where(F.col("op").isin("patch", "delete") & F.col("entity").isin(list(ENTITY_TABLES)))
+        return rows.select("change_id", "entity", "target_id").join(keys, ["entity", "target_id"], "left").select(
+            "change_id", F.coalesce("stored", F.lit(False)).alias("target_stored"))
 
     # ---- the whole admission -----------------------------------------------------------
     def outcomes(self) -> DataFrame:

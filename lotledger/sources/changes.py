@@ -86,7 +86,7 @@ def _shape_columns():
 shape_columns = per_context(_shape_columns)
 
 
-def typed_documents(changes: DataFrame) -> DataFrame:
+def typed_documents(changes: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct changes with ``parsed``, ``sent_fields`` and one typed column ``doc_<entity>`` per entity.
 
     ``parsed`` is true when the document is null (deletes, account events) or is a JSON
@@ -94,12 +94,15 @@ def typed_documents(changes: DataFrame) -> DataFrame:
     unknown fields are ignored.  ``doc_<entity>`` holds the typed struct for parsed
     documents of that entity and is null elsewhere.  The JSON text is parsed once per row.
     """
-    rows = distinct_changes(changes).withColumn("_v", F.try_parse_json(F.col("document")))
+    rows = changes.withColumn("_v", F.try_parse_json(F.col("document")))
     parsed, keys, typed = shape_columns()
     out = rows.select(*ENVELOPE, "document", "_v", parsed, keys)
     # Typed documents are read for every entity's rows; consumers look at them only where
     # ``parsed`` holds, so the (costly) shape check is not repeated per column.
-    return out.select(*ENVELOPE, "document", "parsed", "sent_fields", *typed)
+    out = out.select(*ENVELOPE, "document", "parsed", "sent_fields", *typed)
+    # Redeliveries are dropped after parsing: the shuffle then carries parsed rows, and
+    # every consumer of the same change set reuses that one shuffle's output.
+    return distinct_changes(out) if distinct else out
 
 
 def parse_documents(changes: DataFrame, entity: str) -> DataFrame:
