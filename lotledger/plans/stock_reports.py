@@ -406,21 +406,34 @@ def orphan_references(spark: SparkSession, location: str) -> DataFrame:
     """Per stored reference column: how many non-null values it holds and how many have no parent.
 
     Values are first counted per distinct key (a partial aggregate, so a hot parent is one
-    row per task) and only the distinct keys are matched against the parent table.
+    row per task); the distinct keys of all 17 references are then matched against the
+    keys of all parent tables in one join on (parent table, key).
     """
-    t = Ledger(spark, location)
-    parts = []
+    return orphan_counts(Ledger(spark, location))
+
+
+def orphan_counts(t: Ledger) -> DataFrame:
+    """:func:`orphan_references` over any bundle of ledger tables (for example a published version)."""
+    spark = t.spark
+    values = []
     for child, column, parent in REFERENCES:
-        values = t[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(
-            F.count(F.lit(1)).alias("_n")
-        )
-        keys = t[parent].select(F.col(KEYS[parent]).alias("_ref")).distinct().withColumn("_found", F.lit(True))
-        j = values.join(keys, "_ref", "left")
-        parts.append(j.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("checked"),
-            F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphans"),
-        ).select(F.lit(f"{child}.{column}").alias("reference"), "checked", "orphans"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        values.append(t[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(
+            F.count(F.lit(1)).alias("_n")).select(
+            F.lit(f"{child}.{column}").alias("reference"), F.lit(parent).alias("_parent"), "_ref", "_n"))
+    refs = values[0]
+    for v in values[1:]:
+        refs = refs.unionByName(v)
+    parents = sorted({p for _, _, p in REFERENCES})
+    keys = None
+    for p in parents:
+        k = t[p].select(F.lit(p).alias("_parent"), F.col(KEYS[p]).alias("_ref"))
+        keys = k if keys is None else keys.unionByName(k)
+    keys = keys.distinct().withColumn("_found", F.lit(True))
+    per = refs.join(keys, ["_parent", "_ref"], "left").groupBy("reference").agg(
+        F.sum("_n").cast("bigint").alias("checked"),
+        F.sum(F.when(F.col("_found").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("orphans"),
+    )
+    names = spark.createDataFrame([(f"{c}.{col}",) for c, col, _ in REFERENCES], "reference string")
+    return names.join(per, "reference", "left").select(
+        "reference", F.coalesce("checked", F.lit(0)).cast("bigint").alias("checked"),
+        F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"))

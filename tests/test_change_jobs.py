@@ -122,3 +122,35 @@ def test_number_rows_spreads_a_hot_group(spark):
     whole = number_rows(df, ["g", "v"], name="n", slices=5, small_rows=0)
     assert sorted(r.n for r in whole.collect()) == list(range(1, 306))
     assert whole.where((F.col("g") == "cold") & (F.col("v") == 0)).first().n == 1
+
+
+def test_cascade_leaves_no_orphan(spark, tmp_path, warehouse):
+    from lotledger.plans.stock_reports import orphan_counts
+    from lotledger.schema import LEDGER_TABLES
+    from lotledger.sources.tables import Ledger
+    from lotledger.sources.versions import VersionedStore, store_root
+    loc = _ledger(spark, tmp_path, [change(1, "item", "delete", target="I1"),
+                                    change(2, "supplier", "delete", target="S1")])
+    cj.cascade_delete(spark, loc).collect()
+    store = VersionedStore(spark, store_root(spark, loc, "cascade_delete"))
+    after = Ledger(spark, None, overrides={n: store.read(n) for n in LEDGER_TABLES})
+    orphans = {r.reference: r.orphans for r in orphan_counts(after).collect()}
+    assert len(orphans) == 17 and set(orphans.values()) == {0}
+    assert after["stock_lots"].count() == 1 and after["stock_draws"].count() == 1
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    import os
+    from lotledger.plans import stock_reports as sr
+    from tests.helpers import normalized
+    location = os.path.join(data_dir, "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((normalized(sr.stock_on_hand(spark, location).collect()),
+                            normalized(sr.open_lots(spark, location).collect())))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
