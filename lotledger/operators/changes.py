@@ -274,12 +274,14 @@ ORDER = ["staff_users", "suppliers", "catalog_items", "purchase_orders", "purcha
          "batch_lines", "sale_orders", "sale_details", "stock_lots", "stock_draws"]
 
 
-def cascade_keys(tables: dict[str, DataFrame], roots: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def cascade_keys(tables: dict[str, DataFrame], roots: dict[str, DataFrame], keep=None) -> dict[str, DataFrame]:
     """Keys removed from every table when ``roots`` (table -> frame of keys in column ``key``) go.
 
     The delete graph has no cycle, so one pass in dependency order reaches every
     dependant: a table's removed keys are its roots plus its rows referencing a removed
     parent, found with semi joins.  No loop or action is needed to reach a fixed point.
+    ``keep`` (for example a checkpoint) is applied to each table's removed keys as soon as
+    they are known, so the next level down reads them instead of recomputing the levels above.
     """
     parents: dict[str, list[tuple[str, str]]] = {}
     for parent, children in CASCADES.items():
@@ -296,7 +298,8 @@ def cascade_keys(tables: dict[str, DataFrame], roots: dict[str, DataFrame]) -> d
                 gone = removed[parent].select(F.col("key").alias(column))
                 parts.append(tables[name].join(gone, column, "left_semi").select(F.col(key).alias("key")))
         if parts:
-            removed[name] = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("key").isNotNull()).distinct()
+            keys = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("key").isNotNull()).distinct()
+            removed[name] = keep(keys) if keep else keys
     return removed
 
 

@@ -298,7 +298,7 @@ def cascade_delete(spark: SparkSession, location: str) -> DataFrame:
     t = Ledger(spark, location)
     cs = ChangeSet(t, materialize=True)
     tables = {n: t[n] for n in LEDGER_TABLES}
-    removed = ch.cascade_keys(tables, delete_roots(cs))
+    removed = ch.cascade_keys(tables, delete_roots(cs), keep=reliable_checkpoint)
     listed = [keys.select(F.lit(name).alias("table"), "key") for name, keys in removed.items()]
     out = listed[0]
     for p in listed[1:]:
