@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_iso_instant, ts_literal
 from ..operators import validation as v
 from ..operators.numbering import number_rows, reliable_checkpoint
+from ..operators.skew import split_join
 from ..schema import DOCUMENTS, ENTITY_STATUSES, ENTITY_TABLES, KEYS, TABLES
 from ..sources.changes import ENVELOPE, dedupe_change_requests as _dedupe
 from ..sources.changes import distinct_changes, read_change_documents as _read_docs, sent, typed_documents
@@ -132,12 +133,14 @@ class ChangeSet:
         rows = self.edits("supplier").where(F.col("doc.supplier_name").isNotNull()).select(
             "change_id", "ts", "target_id", F.col("doc.supplier_name").alias("supplier_name")
         )
-        stored = self.t["suppliers"].select("supplier_name", F.col("supplier_id").alias("_sid"))
+        # Suppliers are bounded to a few thousand rows by the data description: broadcast.
+        stored = F.broadcast(self.t["suppliers"].select("supplier_name", F.col("supplier_id").alias("_sid")))
         by_stored = rows.join(stored, "supplier_name").where(
             F.col("target_id").isNull() | (F.col("_sid") != F.col("target_id"))
         ).select("change_id").distinct().withColumn("_stored", F.lit(True))
         first = rows.groupBy("supplier_name").agg(F.min(F.struct("ts", "change_id")).alias("_first"))
-        out = rows.join(first, "supplier_name").join(by_stored, "change_id", "left")
+        # Many changes may claim one name: its claimants are joined to the first by broadcast.
+        out = split_join(rows, first, "supplier_name").join(by_stored, "change_id", "left")
         earlier = F.struct("ts", "change_id") != F.col("_first")
         return out.select("change_id", "supplier_name",
                           (F.coalesce("_stored", F.lit(False)) | earlier).alias("taken"))
@@ -418,7 +421,7 @@ def reconcile_children(spark: SparkSession, location: str) -> DataFrame:
     sent_rows = known.select("change_id", F.col("position").cast("int").alias("position"), "child_id",
                              action.alias("action"))
     sent_ids = tagged.where(F.col("child_id").isNotNull()).select("change_id", "child_id").distinct()
-    deletes = rows.select("change_id", "target_id").join(lines, "target_id").join(
+    deletes = split_join(rows.select("change_id", "target_id"), lines, "target_id").join(
         sent_ids, ["change_id", "child_id"], "left_anti"
     ).select("change_id", F.lit(None).cast("int").alias("position"), "child_id", F.lit("delete").alias("action"))
     return sent_rows.unionByName(deletes)

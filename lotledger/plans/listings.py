@@ -15,6 +15,7 @@ from ..functions.dates import created_between
 from ..functions.text import contains_text, item_label
 from ..operators.filters import filter_all, filter_ids, filter_item_type, page_rows, search_by_parent
 from ..operators.nesting import attach_parent, nest_children
+from ..operators.skew import split_join
 from ..schema import TABLES
 from ..sources.tables import Ledger
 
@@ -52,7 +53,7 @@ def list_purchase_orders(spark: SparkSession, location: str, search: str | None
     lines = t["purchase_lines"]
     if take is not None:
         lines = lines.join(po.select("purchase_order_id"), "purchase_order_id", "left_semi")
-    lines = lines.join(_labels(t["catalog_items"]), "inventory_id", "left")
+    lines = split_join(lines, _labels(t["catalog_items"]), "inventory_id", "left")
     out = nest_children(
         po, lines, "purchase_order_id",
         ["purchase_order_details_id", "inventory_id", "quantity", "cost",
@@ -76,7 +77,7 @@ def list_sales(spark: SparkSession, location: str, start=None, end=None, page: i
     lines = t["sale_details"]
     if take is not None:
         lines = lines.join(s.select("sales_id"), "sales_id", "left_semi")
-    lines = lines.join(_labels(t["catalog_items"]), "inventory_id", "left")
+    lines = split_join(lines, _labels(t["catalog_items"]), "inventory_id", "left")
     out = nest_children(
         s, lines, "sales_id",
         ["sales_details_id", "inventory_id", "quantity", "amount",
@@ -113,7 +114,7 @@ def list_batch_orders(spark: SparkSession, location: str, search: str | None = N
         lines = lines.join(b.select("batch_order_id"), "batch_order_id", "left_semi")
         draws = draws.join(lines.select("batch_order_details_id"), "batch_order_details_id", "left_semi")
     lines = nest_children(lines, draws, "batch_order_details_id", DRAW_COLUMNS, "items_stock_out")
-    lines = lines.join(labels, "inventory_id", "left")
+    lines = split_join(lines, labels, "inventory_id", "left")
     out = nest_children(
         b, lines, "batch_order_id",
         ["inventory_id", "quantity", "batch_order_details_id", "items_stock_out",

@@ -128,3 +128,19 @@ def test_split_join_equals_plain_join(spark):
         got = sorted(split_join(big, keyed, "k", how).select("k", "v", "label").collect())
         want = sorted(big.join(keyed, "k", how).select("k", "v", "label").collect())
         assert got == want
+
+
+def test_export_report_titles_and_empty_sheet(spark, tmp_path):
+    import os
+    from lotledger.sources.exports import export_report, title_header
+    assert title_header("supplier_id") == "Supplier ID"
+    assert title_header("middle_name") == "MIDDLE Name"
+    assert title_header("_item__type_") == "Item Type"
+    full = spark.createDataFrame([("S1", "Acme")], "supplier_id string, supplier_name string")
+    empty = spark.createDataFrame([], "user_id string, middle_name string")
+    manifest = {(r.sheet, r.position): (r.title, r.header) for r in
+                export_report(spark, {"suppliers": full, "users": empty}, str(tmp_path)).collect()}
+    assert manifest[("suppliers", 1)] == ("suppliers (1)", "Supplier ID")
+    assert manifest[("users", 2)] == ("users (0)", "MIDDLE Name")
+    back = spark.read.option("header", "true").csv(os.path.join(str(tmp_path), "users"))
+    assert back.columns == ["User ID", "MIDDLE Name"] and back.count() == 0
