@@ -220,3 +220,73 @@ def test_outcomes_match_plain_python(spark, data_dir):
         want = brute_force(location)
         diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)}
         assert not diff, list(diff.items())[:10]
+
+
+def _parsed_patches(location, entities):
+    def rows(name):
+        return pq.read_table(os.path.join(location, f"{name}.parquet")).to_pylist()
+
+    changes = {}
+    for r in rows("change_requests"):
+        changes.setdefault(r["change_id"], r)
+    stored = {}
+    for entity in entities:
+        table, key = TABLES[entity]
+        stored[entity] = {r[key]: r for r in rows(table)}
+    out = []
+    for cid, r in changes.items():
+        if r["entity"] not in entities or r["op"] != "patch" or r["document"] is None:
+            continue
+        try:
+            doc = json.loads(r["document"], parse_constant=_no_constants)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not _shape_ok(doc, SHAPES[r["entity"]]):
+            continue
+        if r["target_id"] in stored[r["entity"]]:
+            out.append((r, doc, stored[r["entity"]][r["target_id"]]))
+    return out
+
+
+def test_guard_transitions_match_plain_python(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.01")
+    want = {}
+    for r, doc, row in _parsed_patches(location, ("purchase_order", "batch_order", "sale")):
+        frm = row["status"]
+        to = doc.get("status") or frm
+        reason = None
+        if frm == "completed":
+            reason = "locked"
+        elif r["entity"] == "batch_order" and frm == "in_progress" and to == "pending":
+            reason = "back_to_pending"
+        elif r["entity"] == "batch_order" and to == "completed":
+            q = doc["actual_production_quantity"] if "actual_production_quantity" in doc else row["actual_production_quantity"]
+            c = (doc["actual_estimated_cost_per_bottle"] if "actual_estimated_cost_per_bottle" in doc
+                 else row["actual_estimated_cost_per_bottle"])
+            if q is None or c is None:
+                reason = "missing_actuals"
+        want[r["change_id"]] = (r["entity"], frm, to, reason is None, reason)
+    got = {r.change_id: (r.entity, r.from_status, r.to_status, r.allowed, r.reason)
+           for r in ad.guard_transitions(spark, location).collect()}
+    assert got == want
+
+
+def test_status_history_matches_plain_python(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.01")
+    by_doc = {}
+    for r, doc, row in _parsed_patches(location, ("purchase_order", "batch_order", "sale")):
+        from lotledger.schema import ENTITY_STATUSES
+        if doc.get("status") in ENTITY_STATUSES[r["entity"]]:
+            by_doc.setdefault((r["entity"], r["target_id"]), []).append((r["ts"], r["change_id"], doc["status"],
+                                                                          row["status"]))
+    want = set()
+    for (entity, target), edits in by_doc.items():
+        edits.sort()
+        previous = edits[0][3]
+        for ts, cid, status, _ in edits:
+            if status != previous:
+                want.add((entity, target, cid, previous, status))
+            previous = status
+    got = {(r.entity, r.target_id, r.change_id, r.status_from, r.status_to)
+           for r in ad.status_history(spark, location).collect()}
+    assert got == want
