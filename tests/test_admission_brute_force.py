@@ -290,3 +290,41 @@ def test_status_history_matches_plain_python(spark, data_dir):
     got = {(r.entity, r.target_id, r.change_id, r.status_from, r.status_to)
            for r in ad.status_history(spark, location).collect()}
     assert got == want
+
+
+def test_diff_fields_match_plain_python(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.01")
+    want = {}
+    for r, doc, row in _parsed_patches(location, ("supplier", "item")):
+        for field in SHAPES[r["entity"]]:
+            if field in doc and doc[field] != row[field]:
+                want[(r["change_id"], field)] = (doc[field], row[field])
+    got = {(x.change_id, x.path): (json.loads(x.current), json.loads(x.previous))
+           for x in ad.diff_fields(spark, location).collect()}
+    assert got == want
+
+
+def test_reconcile_children_match_plain_python(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.01")
+    lines = pq.read_table(os.path.join(location, "purchase_lines.parquet")).to_pylist()
+    by_order = {}
+    for line in lines:
+        by_order.setdefault(line["purchase_order_id"], set()).add(line["purchase_order_details_id"])
+    want = set()
+    for r, doc, _row in _parsed_patches(location, ("purchase_order",)):
+        sent = doc.get("purchase_order_details")
+        if sent is None:
+            continue
+        stored = by_order.get(r["target_id"], set())
+        seen = set()
+        for i, line in enumerate(sent):
+            cid = line.get("purchase_order_details_id")
+            action = "update" if cid in stored and cid not in seen else "create"
+            if cid is not None:
+                seen.add(cid)
+            want.add((r["change_id"], i, cid, action))
+        sent_ids = {x.get("purchase_order_details_id") for x in sent}
+        for cid in stored - sent_ids:
+            want.add((r["change_id"], None, cid, "delete"))
+    got = {(x.change_id, x.position, x.child_id, x.action) for x in ad.reconcile_children(spark, location).collect()}
+    assert got == want
