@@ -328,3 +328,45 @@ def test_reconcile_children_match_plain_python(spark, data_dir):
             want.add((r["change_id"], None, cid, "delete"))
     got = {(x.change_id, x.position, x.child_id, x.action) for x in ad.reconcile_children(spark, location).collect()}
     assert got == want
+
+
+def test_reference_and_name_checks_match_plain_python(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.01")
+
+    def rows(name):
+        return pq.read_table(os.path.join(location, f"{name}.parquet")).to_pylist()
+
+    keys = {"suppliers": {r["supplier_id"] for r in rows("suppliers")},
+            "catalog_items": {r["inventory_id"] for r in rows("catalog_items")},
+            "stock_lots": {r["item_stock_in_id"] for r in rows("stock_lots")}}
+    changes = {}
+    for r in rows("change_requests"):
+        changes.setdefault(r["change_id"], r)
+    fk, names = {}, []
+    for cid, r in changes.items():
+        if r["op"] not in ("post", "patch") or r["document"] is None:
+            continue
+        try:
+            doc = json.loads(r["document"], parse_constant=_no_constants)
+        except ValueError:
+            continue
+        if r["entity"] not in SHAPES or not isinstance(doc, dict) or not _shape_ok(doc, SHAPES[r["entity"]]):
+            continue
+        if r["entity"] in ("purchase_order", "batch_order", "sale"):
+            refs = _refs(r["entity"], doc)
+            missing = sum(1 for t, v in refs if v not in keys[t])
+            fk[cid] = (len(refs), missing, missing == 0)
+        if r["entity"] == "supplier" and doc.get("supplier_name") is not None:
+            names.append((r["ts"], cid, doc["supplier_name"], r["target_id"]))
+    got_fk = {x.change_id: (x.checked, x.missing, x.refs_ok) for x in ad.check_foreign_keys(spark, location).collect()}
+    assert got_fk == fk
+    stored = {}
+    for r in rows("suppliers"):
+        stored.setdefault(r["supplier_name"], set()).add(r["supplier_id"])
+    first = {}
+    for ts, cid, name, _ in sorted(names):
+        first.setdefault(name, cid)
+    want = {cid: (name, first[name] != cid or bool(stored.get(name, set()) - {target}))
+            for ts, cid, name, target in names}
+    got = {x.change_id: (x.supplier_name, x.taken) for x in ad.check_unique(spark, location).collect()}
+    assert got == want
