@@ -370,3 +370,33 @@ def test_reference_and_name_checks_match_plain_python(spark, data_dir):
             for ts, cid, name, target in names}
     got = {x.change_id: (x.supplier_name, x.taken) for x in ad.check_unique(spark, location).collect()}
     assert got == want
+
+
+def test_production_postings_match_plain_python(spark, data_dir, tmp_path):
+    from lotledger.plans import change_jobs as cj
+    location = os.path.join(data_dir, "sf0.01")
+    outcomes = brute_force(location)
+    lots = pq.read_table(os.path.join(location, "stock_lots.parquet")).to_pylist()
+    posted = {r["batch_order_id"] for r in lots if r["batch_order_id"] is not None}
+    firsts = {}
+    for r, doc, row in _parsed_patches(location, ("batch_order",)):
+        if outcomes.get(r["change_id"]) != "accepted" or row["status"] == "completed":
+            continue
+        to = doc.get("status") or row["status"]
+        q = doc["actual_production_quantity"] if "actual_production_quantity" in doc else row["actual_production_quantity"]
+        c = (doc["actual_estimated_cost_per_bottle"] if "actual_estimated_cost_per_bottle" in doc
+             else row["actual_estimated_cost_per_bottle"])
+        if to != "completed" or q is None or c is None or (row["status"] == "in_progress" and to == "pending"):
+            continue
+        key = (r["ts"], r["change_id"])
+        if r["target_id"] not in posted and (r["target_id"] not in firsts or key < firsts[r["target_id"]][0]):
+            firsts[r["target_id"]] = (key, (r["change_id"], doc.get("inventory_id") or row["inventory_id"],
+                                            float(q), float(c)))
+    want = {bid: v for bid, (_, v) in firsts.items()}
+    spark.conf.set("spark.lotledger.warehouse", str(tmp_path))
+    try:
+        got = {x.batch_order_id: (x.change_id, x.inventory_id, x.quantity, x.cost)
+               for x in cj.post_production(spark, location).collect()}
+    finally:
+        spark.conf.unset("spark.lotledger.warehouse")
+    assert got == want
