@@ -400,3 +400,28 @@ def test_production_postings_match_plain_python(spark, data_dir, tmp_path):
     finally:
         spark.conf.unset("spark.lotledger.warehouse")
     assert got == want
+
+
+def test_item_creates_match_plain_python(spark, data_dir, tmp_path):
+    from lotledger.plans import change_jobs as cj
+    location = os.path.join(data_dir, "sf0.01")
+    outcomes = brute_force(location)
+    items = pq.read_table(os.path.join(location, "catalog_items.parquet")).to_pylist()
+    base = max(r["id_seq"] for r in items)
+    changes = {}
+    for r in pq.read_table(os.path.join(location, "change_requests.parquet")).to_pylist():
+        changes.setdefault(r["change_id"], r)
+    posts = sorted((r["ts"], cid) for cid, r in changes.items()
+                   if r["entity"] == "item" and r["op"] == "post" and outcomes.get(cid) == "accepted")
+    want = {}
+    for rank, (ts, cid) in enumerate(posts, start=1):
+        doc = json.loads(changes[cid]["document"])
+        want[cid] = (base + rank, doc["item_name"], doc.get("item_type") or "ingredient",
+                     doc.get("item_description") or "", float(doc["item_measurement"]), ts)
+    spark.conf.set("spark.lotledger.warehouse", str(tmp_path))
+    try:
+        got = {x.change_id: (x.id_seq, x.item_name, x.item_type, x.item_description, x.item_measurement, x.created_at)
+               for x in cj.create_items(spark, location).collect()}
+    finally:
+        spark.conf.unset("spark.lotledger.warehouse")
+    assert got == want and want
