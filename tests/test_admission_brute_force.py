@@ -425,3 +425,53 @@ def test_item_creates_match_plain_python(spark, data_dir, tmp_path):
     finally:
         spark.conf.unset("spark.lotledger.warehouse")
     assert got == want and want
+
+
+def test_purchase_receipts_match_plain_python(spark, data_dir, tmp_path):
+    from lotledger.plans import change_jobs as cj
+    location = os.path.join(data_dir, "sf0.01")
+    outcomes = brute_force(location)
+    lines = pq.read_table(os.path.join(location, "purchase_lines.parquet")).to_pylist()
+    lots = pq.read_table(os.path.join(location, "stock_lots.parquet")).to_pylist()
+    posted = {r["purchase_order_details_id"] for r in lots if r["purchase_order_details_id"] is not None}
+    by_order = {}
+    for line in lines:
+        by_order.setdefault(line["purchase_order_id"], []).append(line)
+    firsts = {}
+    for r, doc, row in _parsed_patches(location, ("purchase_order",)):
+        to = doc.get("status") or row["status"]
+        if outcomes.get(r["change_id"]) != "accepted" or row["status"] == "completed" or to != "completed":
+            continue
+        key = (r["ts"], r["change_id"])
+        if r["target_id"] not in firsts or key < firsts[r["target_id"]][0]:
+            firsts[r["target_id"]] = (key, r, doc)
+    want = set()
+    for order, (_, r, doc) in firsts.items():
+        stored = sorted(by_order.get(order, []), key=lambda x: (x["id_seq"], x["purchase_order_details_id"]))
+        sent = doc.get("purchase_order_details")
+        if sent is None:
+            for i, line in enumerate(stored):
+                if line["purchase_order_details_id"] not in posted:
+                    want.add((r["change_id"], i, line["purchase_order_details_id"], line["inventory_id"],
+                              line["quantity"], line["cost"]))
+            continue
+        ids = {x["purchase_order_details_id"] for x in stored}
+        seen = set()
+        for i, line in enumerate(sent):
+            cid = line.get("purchase_order_details_id")
+            update = cid in ids and cid not in seen
+            if cid is not None:
+                seen.add(cid)
+            if update and cid in posted:
+                continue
+            want.add((r["change_id"], i, cid if update else "new", line["inventory_id"], float(line["quantity"]),
+                      float(line["cost"])))
+    spark.conf.set("spark.lotledger.warehouse", str(tmp_path))
+    try:
+        rows = cj.post_purchase_receipts(spark, location).collect()
+    finally:
+        spark.conf.unset("spark.lotledger.warehouse")
+    stored_ids = {line["purchase_order_details_id"] for line in lines}
+    got = {(x.change_id, x.position, x.purchase_order_details_id if x.purchase_order_details_id in stored_ids else "new",
+            x.inventory_id, x.quantity, x.cost) for x in rows}
+    assert got == want
