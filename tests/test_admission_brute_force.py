@@ -475,3 +475,28 @@ def test_purchase_receipts_match_plain_python(spark, data_dir, tmp_path):
     got = {(x.change_id, x.position, x.purchase_order_details_id if x.purchase_order_details_id in stored_ids else "new",
             x.inventory_id, x.quantity, x.cost) for x in rows}
     assert got == want
+
+
+def test_master_patches_match_plain_python(spark, data_dir, tmp_path):
+    from lotledger.plans import change_jobs as cj
+    location = os.path.join(data_dir, "sf0.01")
+    outcomes = brute_force(location)
+    final = {}
+    patched = sorted(((r["ts"], r["change_id"]), r, doc, row) for r, doc, row in _parsed_patches(location, ("item",))
+                     if outcomes.get(r["change_id"]) == "accepted")
+    for _, r, doc, row in patched:
+        state = final.setdefault(r["target_id"], dict(row, patches=0))
+        for field in SHAPES["item"]:
+            if field in doc and doc[field] is not None:
+                state[field] = float(doc[field]) if field == "item_measurement" else doc[field]
+        state["updated_at"] = r["ts"]
+        state["patches"] += 1
+    fields = ["item_name", "item_description", "item_type", "item_measurement", "item_measurement_type",
+              "updated_at", "patches"]
+    want = {k: tuple(v[f] for f in fields) for k, v in final.items()}
+    spark.conf.set("spark.lotledger.warehouse", str(tmp_path))
+    try:
+        got = {x.inventory_id: tuple(x[f] for f in fields) for x in cj.update_master_rows(spark, location).collect()}
+    finally:
+        spark.conf.unset("spark.lotledger.warehouse")
+    assert got == want
