@@ -500,3 +500,36 @@ def test_master_patches_match_plain_python(spark, data_dir, tmp_path):
     finally:
         spark.conf.unset("spark.lotledger.warehouse")
     assert got == want
+
+
+def test_cascade_delete_matches_plain_python(spark, data_dir, tmp_path):
+    from lotledger.plans import change_jobs as cj
+    from lotledger.schema import CASCADES, KEYS
+    location = os.path.join(data_dir, "sf0.01")
+    outcomes = brute_force(location)
+    tables = {name: pq.read_table(os.path.join(location, f"{name}.parquet")).to_pylist()
+              for name in set(CASCADES) | {c for v in CASCADES.values() for c, _ in v}}
+    changes = {}
+    for r in pq.read_table(os.path.join(location, "change_requests.parquet")).to_pylist():
+        changes.setdefault(r["change_id"], r)
+    removed = {name: set() for name in tables}
+    for cid, r in changes.items():
+        if r["op"] == "delete" and outcomes.get(cid) == "accepted" and r["entity"] in TABLES:
+            removed[TABLES[r["entity"]][0]].add(r["target_id"])
+    grew = True
+    while grew:
+        grew = False
+        for parent, children in CASCADES.items():
+            for child, column in children:
+                for row in tables[child]:
+                    key = row[KEYS[child]]
+                    if row[column] in removed[parent] and key not in removed[child]:
+                        removed[child].add(key)
+                        grew = True
+    want = {(t, k) for t, keys in removed.items() for k in keys}
+    spark.conf.set("spark.lotledger.warehouse", str(tmp_path))
+    try:
+        got = {(x.table, x.key) for x in cj.cascade_delete(spark, location).collect()}
+    finally:
+        spark.conf.unset("spark.lotledger.warehouse")
+    assert got == want and want
