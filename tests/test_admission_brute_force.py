@@ -533,3 +533,39 @@ def test_cascade_delete_matches_plain_python(spark, data_dir, tmp_path):
     finally:
         spark.conf.unset("spark.lotledger.warehouse")
     assert got == want and want
+
+
+def test_audit_outcomes_match_plain_python(spark, data_dir, tmp_path):
+    from lotledger.plans import change_jobs as cj
+    location = os.path.join(data_dir, "sf0.01")
+    outcomes = brute_force(location)
+    users = {r["user_id"] for r in pq.read_table(os.path.join(location, "staff_users.parquet")).to_pylist()}
+    locked = {}
+    for r, doc, row in _parsed_patches(location, ("purchase_order", "batch_order", "sale")):
+        frm, to = row["status"], doc.get("status") or row["status"]
+        bad = frm == "completed" or (r["entity"] == "batch_order" and frm == "in_progress" and to == "pending")
+        if r["entity"] == "batch_order" and not bad and to == "completed":
+            q = doc["actual_production_quantity"] if "actual_production_quantity" in doc else row["actual_production_quantity"]
+            c = (doc["actual_estimated_cost_per_bottle"] if "actual_estimated_cost_per_bottle" in doc
+                 else row["actual_estimated_cost_per_bottle"])
+            bad = q is None or c is None
+        locked[r["change_id"]] = bad
+    changes = {}
+    for r in pq.read_table(os.path.join(location, "change_requests.parquet")).to_pylist():
+        changes.setdefault(r["change_id"], r)
+    want = {}
+    for cid, outcome in outcomes.items():
+        r = changes[cid]
+        if r["actor_user_id"] not in users:
+            continue
+        ok = outcome == "accepted" and not locked.get(cid, False)
+        target = ("new" if r["op"] == "post" else r["target_id"]) if ok else None
+        want[cid] = (r["op"], "success" if ok else "failed", ok, target)
+    spark.conf.set("spark.lotledger.warehouse", str(tmp_path))
+    try:
+        rows = cj.audit_changes(spark, location).collect()
+    finally:
+        spark.conf.unset("spark.lotledger.warehouse")
+    got = {x.change_id: (x.action_type, x.action_status, x.error is None,
+                         ("new" if x.action_type == "post" and x.target_id else x.target_id)) for x in rows}
+    assert got == want
