@@ -569,3 +569,41 @@ def test_audit_outcomes_match_plain_python(spark, data_dir, tmp_path):
     got = {x.change_id: (x.action_type, x.action_status, x.error is None,
                          ("new" if x.action_type == "post" and x.target_id else x.target_id)) for x in rows}
     assert got == want
+
+
+def _iso_utc(text):
+    m = ISO.fullmatch(text)
+    if not m or not _date(text):
+        return None
+    value = text.replace(" ", "T")
+    if len(value) == 10:
+        value += "T00:00:00"
+    if value.endswith("Z"):
+        value = value[:-1] + "+00:00"
+    frac = re.search(r"\.(\d+)", value)
+    if frac and len(frac.group(1)) > 6:
+        value = value.replace(frac.group(0), "." + frac.group(1)[:6])
+    parsed = dt.datetime.fromisoformat(value)
+    if parsed.tzinfo is not None:
+        parsed = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return parsed
+
+
+def test_repair_dates_match_plain_python(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.01")
+    now = dt.datetime(2026, 1, 1)
+    changes = {}
+    for r in pq.read_table(os.path.join(location, "change_requests.parquet")).to_pylist():
+        changes.setdefault(r["change_id"], r)
+    want = {}
+    for cid, r in changes.items():
+        if r["entity"] != "sale" or r["op"] not in ("post", "patch") or r["document"] is None:
+            continue
+        try:
+            doc = json.loads(r["document"], parse_constant=_no_constants)
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and _shape_ok(doc, SHAPES["sale"]) and doc.get("sales_date") is not None:
+            want[cid] = (doc["sales_date"], _iso_utc(doc["sales_date"]) or now)
+    got = {x.change_id: (x.sales_date_raw, x.sales_date) for x in ad.repair_dates(spark, location, now).collect()}
+    assert got == want and want
