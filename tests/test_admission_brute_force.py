@@ -607,3 +607,26 @@ def test_repair_dates_match_plain_python(spark, data_dir):
             want[cid] = (doc["sales_date"], _iso_utc(doc["sales_date"]) or now)
     got = {x.change_id: (x.sales_date_raw, x.sales_date) for x in ad.repair_dates(spark, location, now).collect()}
     assert got == want and want
+
+
+def test_document_parsing_matches_plain_python(spark, data_dir):
+    for scale in ("sf0.01", "odd"):
+        location = os.path.join(data_dir, scale)
+        changes = {}
+        for r in pq.read_table(os.path.join(location, "change_requests.parquet")).to_pylist():
+            changes.setdefault(r["change_id"], r)
+        want = {}
+        for cid, r in changes.items():
+            if r["document"] is None:
+                want[cid] = (True, [])
+                continue
+            try:
+                doc = json.loads(r["document"], parse_constant=_no_constants)
+            except ValueError:
+                want[cid] = (False, [])
+                continue
+            keys = list(doc) if isinstance(doc, dict) else []
+            ok = isinstance(doc, dict) and r["entity"] in SHAPES and _shape_ok(doc, SHAPES[r["entity"]])
+            want[cid] = (ok, keys)
+        got = {x.change_id: (x.parsed, list(x.sent_fields)) for x in ad.read_change_documents(spark, location).collect()}
+        assert got == want, scale
