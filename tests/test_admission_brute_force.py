@@ -630,3 +630,28 @@ def test_document_parsing_matches_plain_python(spark, data_dir):
             want[cid] = (ok, keys)
         got = {x.change_id: (x.parsed, list(x.sent_fields)) for x in ad.read_change_documents(spark, location).collect()}
         assert got == want, scale
+
+
+def test_entity_validators_match_plain_python(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.01")
+    changes = {}
+    for r in pq.read_table(os.path.join(location, "change_requests.parquet")).to_pylist():
+        changes.setdefault(r["change_id"], r)
+    jobs = {"supplier": ad.validate_suppliers, "item": ad.validate_items, "user": ad.validate_users,
+            "purchase_order": ad.validate_purchase_orders, "batch_order": ad.validate_batch_orders,
+            "sale": ad.validate_sales}
+    for entity, job in jobs.items():
+        ops = ("post",) if entity == "user" else ("post", "patch")
+        want = {}
+        for cid, r in changes.items():
+            if r["entity"] != entity or r["op"] not in ops:
+                continue
+            try:
+                doc = json.loads(r["document"], parse_constant=_no_constants) if r["document"] else None
+            except ValueError:
+                doc = None
+            ok = isinstance(doc, dict) and _shape_ok(doc, SHAPES[entity]) and _valid(entity, doc)
+            want[cid] = ok
+        rows = job(spark, location).collect()
+        assert {x.change_id: x.valid for x in rows} == want, entity
+        assert all((len(x.errors) == 0) == x.valid for x in rows)
