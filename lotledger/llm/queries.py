@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import line_dedup, mixing, packing
+from . import jaccard_join, line_dedup, mixing, packing
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -34,3 +34,9 @@ def pack_documents(spark: SparkSession, location: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Documents without the lines that repeat a passage of an earlier document."""
     return line_dedup.remove_repeated_lines(table(spark, location, "documents"))
+
+
+def link_near_copies(spark: SparkSession, location: str) -> DataFrame:
+    """Size of each document's set of 4-word shingles and the smallest doc_id it is linked to at 85 percent."""
+    return jaccard_join.linked_groups(table(spark, location, "documents"), width=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id")
