@@ -8,7 +8,8 @@ is as rare as its rarest word, and ties go by hash.  Two sets that link must sha
 among the first few of each, so only those are joined on.  Then, for each pair once:
 
 * length filter: one set is not too small for the other;
-* positional filter: the n-grams after the last shared one can still make up the overlap;
+* positional filter: without the n-grams that no other set has, and with those after the last
+  shared one, the overlap can still be reached;
 * suffix filter: both sets are cut at the same fixed hashes, and the parts' sizes bound the overlap;
 * verification on the whole texts.
 
@@ -142,18 +143,27 @@ def _enough(shared: Column, a: str, b: str, percent: int) -> Column:
     return 100 * shared >= percent * (F.col(a) + F.col(b) - shared)
 
 
-def _filtered(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs, once each, that pass the positional and the suffix filter.
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """The pairs with their smaller set as a: a, a_n, a_pos, b, b_n, b_pos."""
+    side = lambda x: F.struct(F.col(x).alias("set"), F.col(f"{x}_n").alias("n"), F.col(f"{x}_pos").alias("pos"))
+    both = pairs.select(F.least(side("a"), side("b")).alias("a"), F.greatest(side("a"), side("b")).alias("b"))
+    return both.select(*[F.col(f"{x}.{c}").alias(x if c == "set" else f"{x}_{c}") for x in "ab" for c in ("set", "n", "pos")])
 
-    ``pairs`` has a row for every prefix n-gram two sets share: a, a_n, a_pos, b, b_n, b_pos.
-    """
+
+def _last_shared(pairs: DataFrame, percent: int) -> DataFrame:
+    """Positional filter for pairs with a row for every prefix n-gram that they share; leaves one row each."""
     once = pairs.groupBy("a", "b").agg(
         F.first("a_n").alias("a_n"), F.first("b_n").alias("b_n"), F.count(F.lit(1)).alias("shared"),
+        # The order is one for all sets, so both places are those of the same n-gram.
         F.max("a_pos").alias("a_pos"), F.max("b_pos").alias("b_pos"))
-    left = F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos")) - 1
-    once = stored(once.where(_enough(F.col("shared") + left, "a_n", "b_n", percent)))
-    parts = sets.select("set", "parts")
-    cut = once.join(parts.toDF("a", "a_parts"), "a").join(parts.toDF("b", "b_parts"), "b")
+    after = F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos")) - 1
+    return once.where(_enough(F.col("shared") + after, "a_n", "b_n", percent)).select("a", "b", "a_n", "b_n")
+
+
+def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose sets, cut at the same hashes, have parts large enough for the overlap."""
+    pairs, parts = stored(pairs), sets.select("set", "parts")
+    cut = pairs.join(parts.toDF("a", "a_parts"), "a").join(parts.toDF("b", "b_parts"), "b")
     bound = F.expr("aggregate(zip_with(a_parts, b_parts, (x, y) -> least(x, y)), 0L, (t, x) -> t + x)")
     return stored(cut.where(_enough(bound, "a_n", "b_n", percent)).select("a", "b"))
 
@@ -188,38 +198,40 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     signed = stored(shingle_sets(docs, width, percent))
     sets = stored(signed.where("n > 0").groupBy("set").agg(
         F.min("_k").alias("_k"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts")))
-    entries = sets.select("set", "n", F.posexplode("prefix").alias("pos", "gram"))
-    hubs = stored(entries.groupBy("gram").agg(F.min(F.struct("set", "n", "pos")).alias("hub"), F.count(F.lit(1)).alias("many"))
-                  .where("many > 1").select("gram", "hub"))
-    shared = stored(entries.join(hubs, "gram"))
-
-    close = F.greatest("a_n", "b_n") * percent <= F.least("a_n", "b_n") * 100
-    to_hub = shared.select(F.col("hub.set").alias("a"), F.col("hub.n").alias("a_n"), F.col("hub.pos").alias("a_pos"),
-                           F.col("set").alias("b"), F.col("n").alias("b_n"), F.col("pos").alias("b_pos")).where("a != b")
-    tested = _filtered(to_hub.where(close), sets, percent)
-    links = stored(_verified(tested, sets, docs, width, percent))
+    entries = sets.select("set", "n", F.size("prefix").alias("first"), F.posexplode("prefix").alias("pos", "gram"))
+    common = stored(entries.groupBy("gram").agg(F.count(F.lit(1)).alias("many")).where("many > 1").select("gram"))
+    entries = stored(entries.join(common, "gram"))
+    # N-grams of no other set can't be shared, which bounds a set's overlap with any other.
+    usable = entries.groupBy("set", "n", "first").agg(F.count(F.lit(1)).alias("common")).select(
+        "set", "n", (F.col("n") - F.col("first") + F.col("common")).alias("usable")).where(F.col("usable") * 100 >= percent * F.col("n"))
+    entries = stored(entries.join(stored(usable.drop("n")), "set").select("gram", "set", "n", "pos", "usable"))
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        return rows.select("gram", *more, F.col("set").alias(name), *[
+            F.col(c).alias(f"{name}_{c}") for c in ("n", "pos", "usable")])
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        """Length and first positional filter, for one shared n-gram of a pair."""
+        most = F.least("a_pos", "b_pos") + F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos"))
+        return pairs.where((F.greatest("a_n", "b_n") * percent <= F.least("a_n", "b_n") * 100)
+                           & _enough(F.least("a_usable", "b_usable", most), "a_n", "b_n", percent))
+
+    # The hub of an n-gram is the set in which the fewest rarer ones come before it.
+    hubs = stored(entries.groupBy("gram").agg(F.min(F.struct("pos", "set", "n", "usable")).alias("hub")).select("gram", "hub.*"))
+    to_hub = side(hubs, "a").join(side(entries, "b"), "gram").where("a != b")
+    near_hub = _ordered(possible(to_hub)).select("a", "b", "a_n", "b_n").distinct()
+    links = stored(_verified(_suffix_filter(near_hub, sets, percent), sets, docs, width, percent))
 
     label = components(links).select(F.col("node").alias("set"), "component")
-    entries = shared.select("gram", "set", "n", "pos").join(label, "set", "left").withColumn(
-        "component", F.coalesce("component", "set"))
-    entries = stored(entries)
+    entries = stored(entries.join(label, "set", "left").withColumn("component", F.coalesce("component", "set")))
     largest = entries.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("many")).groupBy("gram").agg(
         F.max_by("component", F.struct("many", "component")).alias("largest"), F.count(F.lit(1)).alias("different"))
-    split = stored(largest.where("different > 1").select("gram", "largest"))
-    open_entries = stored(entries.join(split, "gram"))
+    entries = stored(entries.join(stored(largest.where("different > 1").select("gram", "largest")), "gram"))
     # Of two sets in different components of an n-gram, one at least is outside its largest.
-    a = open_entries.where("component != largest").select(
-        "gram", F.col("component").alias("a_c"), F.col("set").alias("a"), F.col("n").alias("a_n"), F.col("pos").alias("a_pos"))
-    b = open_entries.select("gram", "largest", F.col("component").alias("b_c"), F.col("set").alias("b"),
-                            F.col("n").alias("b_n"), F.col("pos").alias("b_pos"))
-    most = 1 + F.least("a_pos", "b_pos") + F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos")) - 1
-    across = a.join(b, "gram").where((F.col("a_c") != F.col("b_c")) & ((F.col("b_c") == F.col("largest")) | (F.col("a") < F.col("b")))
-                                     & close & _enough(most, "a_n", "b_n", percent))
-    across = across.withColumns({f"{x}{s}": F.when(F.col("a") < F.col("b"), F.col(f"a{s}")).otherwise(F.col(f"b{s}")) if x == "_a"
-                                 else F.when(F.col("a") < F.col("b"), F.col(f"b{s}")).otherwise(F.col(f"a{s}"))
-                                 for x in ("_a", "_b") for s in ("", "_n", "_pos")})
-    across = across.select(*[F.col(f"_{x}{s}").alias(f"{x}{s}") for x in "ab" for s in ("", "_n", "_pos")])
-    rest = _filtered(across.join(tested, ["a", "b"], "left_anti"), sets, percent)
+    outside = side(entries.where("component != largest").withColumnRenamed("component", "a_component"), "a", "a_component")
+    across = outside.join(side(entries, "b", "component", "largest"), "gram").where(
+        "a_component != component AND (component = largest OR a < b)")
+    rest = _suffix_filter(_last_shared(_ordered(possible(across)), percent), sets, percent)
     more = _verified(rest, sets, docs, width, percent)
 
     label = components(links.unionByName(more)).select(F.col("node").alias("set"), "component")
