@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import jaccard_join, line_dedup, mixing, packing
+from . import jaccard_join, line_dedup, mixing, packing, toxicity
+from .learning import fold
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -40,3 +41,12 @@ def link_near_copies(spark: SparkSession, location: str) -> DataFrame:
     """Size of each document's set of 4-word shingles and the smallest doc_id it is linked to at 85 percent."""
     return jaccard_join.linked_groups(table(spark, location, "documents"), width=4, percent=85).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def score_toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """Toxicity of each document, learned from two thirds of the labelled ids; the other third is held out."""
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    learned = table(spark, location, "labels").where(~held_out)
+    scored = toxicity.toxicity(table(spark, location, "documents").select("doc_id", "text"), learned)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxicity_evidence")

@@ -118,3 +118,13 @@ def join_hashes(*parts: np.ndarray) -> np.ndarray:
     for part in parts[1:]:
         out = mix(out * _BASE + part)
     return out
+
+
+_TERM = np.zeros(256, bool)
+_TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
+
+def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every run of letters and digits (all bytes from 128 on count), A to Z lower-cased."""
+    row, start, end = _runs(_TERM[data], offsets)
+    return row, span_hashes(running_hash(lower_ascii(data)), start, end)
