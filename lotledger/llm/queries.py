@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import jaccard_join, line_dedup, mixing, packing, toxicity
+from . import jaccard_join, line_dedup, line_quality, mixing, packing, toxicity
 from .learning import fold
 
 
@@ -50,3 +50,12 @@ def score_toxicity(spark: SparkSession, location: str) -> DataFrame:
     scored = toxicity.toxicity(table(spark, location, "documents").select("doc_id", "text"), learned)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxicity_evidence")
+
+
+def score_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Quality of each document, learned from four fifths of the labelled ids; the other fifth is held out."""
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    learned = table(spark, location, "labels").where(~held_out)
+    scored = line_quality.quality(table(spark, location, "documents").select("doc_id", "text"), learned)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+                         (F.col("quality") >= 0.3).cast("int").alias("predicted"))
