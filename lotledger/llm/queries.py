@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import jaccard_join, line_dedup, line_quality, mixing, packing, toxicity
+from . import (jaccard_join, line_dedup, line_quality, mixing, packing, quality_rules, toxicity, url_filter)
 from .learning import fold
 
 
@@ -59,3 +59,21 @@ def score_quality(spark: SparkSession, location: str) -> DataFrame:
     scored = line_quality.quality(table(spark, location, "documents").select("doc_id", "text"), learned)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
                          (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+#: Hosts and path starts that are judged without the language models.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def filter_urls(spark: SparkSession, location: str) -> DataFrame:
+    """Verdict on the URL of every page, by rule or else by the language models."""
+    pages = table(spark, location, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def apply_quality_rules(spark: SparkSession, location: str) -> DataFrame:
+    """Text measures of each document, whether it fails the fixed base rules, and whether it is kept after all rules."""
+    judged = quality_rules.apply_rules(table(spark, location, "documents"), table(spark, location, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules")
