@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (jaccard_join, line_dedup, line_quality, mixing, packing, quality_rules, toxicity, url_filter)
+from . import (jaccard_join, line_dedup, line_quality, mixing, nearest, packing, quality_rules, toxicity, url_filter)
 from .learning import fold
 
 
@@ -77,3 +77,8 @@ def apply_quality_rules(spark: SparkSession, location: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules")
+
+
+def find_nearest(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every vec_id divisible by 20."""
+    return nearest.nearest(table(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
