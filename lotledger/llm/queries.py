@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (jaccard_join, line_dedup, line_quality, mixing, nearest, packing, quality_rules, toxicity, url_filter)
+from . import (jaccard_join, line_dedup, line_quality, mixing, nearest, packing, quality_rules, suffix_dedup, toxicity,
+               url_filter)
 from .learning import fold
 
 
@@ -82,3 +83,10 @@ def apply_quality_rules(spark: SparkSession, location: str) -> DataFrame:
 def find_nearest(spark: SparkSession, location: str) -> DataFrame:
     """The 20 nearest embeddings by inner product for every vec_id divisible by 20."""
     return nearest.nearest(table(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def remove_repeated_strings(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once, as a checksum."""
+    return suffix_dedup.remove_repeated_strings(table(spark, location, "documents")).select(
+        "doc_id", "n_bytes", F.expr("aggregate(removed, 0L, (n, x) -> n + x.end - x.start)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
