@@ -190,10 +190,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
 
 
 def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id, _k for every row of ``docs``.
+    """doc_id, n_shingles, component_id, component and _k for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links lead to, the row's own included.
-    ``_k`` hashes doc_id and text, to join the result back to its rows.
+    ``component`` names the group even without ids, and is null for empty sets.  ``_k`` hashes
+    doc_id and text, to join the result back to its rows.
     """
     signed = stored(shingle_sets(docs, width, percent))
     sets = stored(signed.where("n > 0").groupBy("set").agg(
@@ -241,4 +242,14 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     smallest = stored(member.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return member.join(smallest, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-        .alias("component_id"), "_k")
+        .alias("component_id"), "component", "_k")
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group; documents without words all stay, as often as they come."""
+    groups = linked_groups(docs, width, percent).where("component IS NOT NULL")
+    chosen = stored(groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_k")).alias("first"))
+                    .select("first._k"))
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    kept = docs.where(has_words).withColumn("_k", F.xxhash64("doc_id", "text")).join(chosen, "_k", "left_semi").dropDuplicates(["_k"])
+    return kept.drop("_k").unionByName(docs.where(~has_words))
