@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -144,20 +144,19 @@ def _enough(shared: Column, a: str, b: str, percent: int) -> Column:
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
-    """The pairs with their smaller set as a: a, a_n, a_pos, b, b_n, b_pos."""
-    side = lambda x: F.struct(F.col(x).alias("set"), F.col(f"{x}_n").alias("n"), F.col(f"{x}_pos").alias("pos"))
+    """The pairs with their smaller set as a: a, a_n, a_rest, b, b_n, b_rest."""
+    side = lambda x: F.struct(F.col(x).alias("set"), F.col(f"{x}_n").alias("n"), F.col(f"{x}_rest").alias("rest"))
     both = pairs.select(F.least(side("a"), side("b")).alias("a"), F.greatest(side("a"), side("b")).alias("b"))
-    return both.select(*[F.col(f"{x}.{c}").alias(x if c == "set" else f"{x}_{c}") for x in "ab" for c in ("set", "n", "pos")])
+    return both.select(*[F.col(f"{x}.{c}").alias(x if c == "set" else f"{x}_{c}") for x in "ab" for c in ("set", "n", "rest")])
 
 
 def _last_shared(pairs: DataFrame, percent: int) -> DataFrame:
     """Positional filter for pairs with a row for every prefix n-gram that they share; leaves one row each."""
     once = pairs.groupBy("a", "b").agg(
         F.first("a_n").alias("a_n"), F.first("b_n").alias("b_n"), F.count(F.lit(1)).alias("shared"),
-        # The order is one for all sets, so both places are those of the same n-gram.
-        F.max("a_pos").alias("a_pos"), F.max("b_pos").alias("b_pos"))
-    after = F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos")) - 1
-    return once.where(_enough(F.col("shared") + after, "a_n", "b_n", percent)).select("a", "b", "a_n", "b_n")
+        # The order is one for all sets, so both are what is left after the same n-gram, the last.
+        F.min("a_rest").alias("a_rest"), F.min("b_rest").alias("b_rest"))
+    return once.where(_enough(F.col("shared") + F.least("a_rest", "b_rest"), "a_n", "b_n", percent)).select("a", "b", "a_n", "b_n")
 
 
 def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -205,20 +204,28 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     # N-grams of no other set can't be shared, which bounds a set's overlap with any other.
     usable = entries.groupBy("set", "n", "first").agg(F.count(F.lit(1)).alias("common")).select(
         "set", "n", (F.col("n") - F.col("first") + F.col("common")).alias("usable")).where(F.col("usable") * 100 >= percent * F.col("n"))
-    entries = stored(entries.join(stored(usable.drop("n")), "set").select("gram", "set", "n", "pos", "usable"))
+    # Of the n-grams before one in the order: how many other sets have, and which of 64 bits their hashes set.
+    ahead = Window.partitionBy("set").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    entries = stored(entries.join(stored(usable.drop("n")), "set").select(
+        "gram", "set", "n", "usable", F.count(F.lit(1)).over(ahead).alias("rank"),
+        F.coalesce(F.bit_or(F.expr("shiftleft(1L, cast(pmod(gram, 64) as int))")).over(ahead), F.lit(0)).cast("long").alias("bits")))
 
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         return rows.select("gram", *more, F.col("set").alias(name), *[
-            F.col(c).alias(f"{name}_{c}") for c in ("n", "pos", "usable")])
+            F.col(c).alias(f"{name}_{c}") for c in ("n", "usable", "rank", "bits")])
 
     def possible(pairs: DataFrame) -> DataFrame:
-        """Length and first positional filter, for one shared n-gram of a pair."""
-        most = F.least("a_pos", "b_pos") + F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos"))
+        """Length and first positional filter, for one shared n-gram of a pair.  a_rest and b_rest count what may be shared after it."""
+        pairs = pairs.withColumns({f"{x}_rest": F.col(f"{x}_usable") - F.col(f"{x}_rank") - 1 for x in "ab"})
+        # Each bit that only one side has is an n-gram that the other lacks.
+        before = F.least(*[F.col(f"{x}_rank") - F.bit_count(F.col(f"{x}_bits").bitwiseAND(F.bitwise_not(f"{y}_bits")))
+                           for x, y in ("ab", "ba")])
         return pairs.where((F.greatest("a_n", "b_n") * percent <= F.least("a_n", "b_n") * 100)
-                           & _enough(F.least("a_usable", "b_usable", most), "a_n", "b_n", percent))
+                           & _enough(before + 1 + F.least("a_rest", "b_rest"), "a_n", "b_n", percent))
 
-    # The hub of an n-gram is the set in which the fewest rarer ones come before it.
-    hubs = stored(entries.groupBy("gram").agg(F.min(F.struct("pos", "set", "n", "usable")).alias("hub")).select("gram", "hub.*"))
+    # The hub of an n-gram is the set with the fewest n-grams of its own, which is likely in the middle of its copies.
+    hubs = stored(entries.groupBy("gram").agg(F.min(F.struct((F.col("n") - F.col("usable")).alias("own"), "set", "n", "usable", "rank", "bits"))
+                                              .alias("hub")).select("gram", "hub.*"))
     to_hub = side(hubs, "a").join(side(entries, "b"), "gram").where("a != b")
     near_hub = _ordered(possible(to_hub)).select("a", "b", "a_n", "b_n").distinct()
     links = stored(_verified(_suffix_filter(near_hub, sets, percent), sets, docs, width, percent))
