@@ -40,7 +40,7 @@ class WordEncoder:
     #: A lower-case ASCII word and the punctuation after it, which the split pattern always parts.
     STEM = re.compile(rb"([a-z0-9]*[a-z])([.,;:!?|%&#$*]+)")
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

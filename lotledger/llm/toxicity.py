@@ -26,7 +26,7 @@ from .learning import Calibration, labelled_sample
 from .text_arrays import terms, text_slices
 
 EXAMPLES = 5000  # of each label, at most
-TERMS = 2000  # at most
+TERMS = 2000  # at most; with the examples, this bounds the index to 80 MB
 NEIGHBOURS = 25
 BLOCK = 64
 #: Chi-square a term must reach; chance alone gives it to one in several million.
@@ -60,12 +60,11 @@ class Index:
         place[order] = np.arange(len(order))
         self.example, self.label = order, label[order].astype(float)
         self.ids = [ids[i] for i in order]
-        size = np.bincount(place[row], minlength=len(order)) if len(row) else np.zeros(0, int)
         self.blocks = -(-len(order) // BLOCK)
-        self.terms = np.zeros((self.blocks * BLOCK, max(size.max(initial=0), 1)), np.int32)
-        self.weights = np.zeros(self.terms.shape, np.float64)
-        column = np.arange(len(row)) - np.searchsorted(row, row)
-        self.terms[place[row], column], self.weights[place[row], column] = term, weight
+        # The postings of a term: its weight in every example, block after block.
+        self.postings = np.zeros((len(idf), self.blocks * BLOCK), np.float32)
+        self.postings[term, place[row]] = weight
+        weight = self.postings[term, place[row]]
         self.most = np.zeros((len(idf), self.blocks))
         np.maximum.at(self.most, (term, place[row] // BLOCK), weight)
 
@@ -75,8 +74,6 @@ class Index:
         weight = weight / np.sqrt((weight**2).sum())
         bound = weight @ self.most[term]
         visit = np.argsort(-bound, kind="stable")
-        query = np.zeros(len(self.idf))
-        query[term] = weight
         places, cosines, at, step = np.zeros(0, int), np.zeros(0), 0, 4
         while at < self.blocks:
             kth = cosines[NEIGHBOURS - 1] if len(cosines) >= NEIGHBOURS else 0.0
@@ -85,7 +82,7 @@ class Index:
             if not len(blocks):
                 break
             rows = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            found = (query[self.terms[rows]] * self.weights[rows]).sum(1)
+            found = weight @ self.postings[term[:, None], rows]
             keep = found > kth
             if without >= 0:
                 keep &= rows != without
