@@ -28,6 +28,15 @@ def times(a: Column | str, b: Column | str) -> Column:
     return (dec(a) * dec(b)).cast(TOTAL)
 
 
+def total_times(total: Column, price: Column | str) -> Column:
+    """Exact product of a sum of stored quantities and a stored price (twelve decimal places).
+
+    A product keeps all its places only if both sides have at most 37 digits together, so the
+    sum is taken with 19; a larger one is an error, not a rounded result.
+    """
+    return (total.cast("decimal(19,6)") * dec(price)).cast(TOTAL)
+
+
 def exact_sum(c: Column) -> Column:
     """Sum of exact decimals, kept exact; ``0`` instead of null for an empty group is up to the caller."""
     return F.sum(c.cast(TOTAL)).cast(TOTAL)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import document_code
-from ..functions.money import as_double, dec, exact_sum, minus, times, zero
+from ..functions.money import as_double, dec, exact_sum, minus, times, total_times, zero
 from .numbering import number_rows
 from .skew import split_join
 
@@ -63,7 +63,7 @@ def stock_out_totals_exact(draws: DataFrame, lots: DataFrame) -> DataFrame:
     costed = per_lot.join(lots.select("item_stock_in_id", "inventory_id", "cost"), "item_stock_in_id")
     return costed.groupBy("inventory_id").agg(
         exact_sum(F.col("drawn")).alias("out_quantity"),
-        exact_sum((F.col("drawn") * dec("cost")).cast("decimal(38,12)")).alias("out_cost"),
+        exact_sum(total_times(F.col("drawn"), "cost")).alias("out_cost"),
     )
 
 
@@ -116,7 +116,7 @@ def lot_balances_exact(lots: DataFrame, draws: DataFrame) -> DataFrame:
     remaining = minus(dec("quantity"), F.coalesce(F.col("drawn"), zero()))
     return (
         out.withColumn("remaining_exact", remaining)
-        .withColumn("total_cost_exact", (dec("cost") * remaining).cast("decimal(38,12)"))
+        .withColumn("total_cost_exact", total_times(remaining, "cost"))
         .withColumn("is_open", F.col("drawn").isNull() | (F.col("drawn") != dec("quantity")))
     )
 

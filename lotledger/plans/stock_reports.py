@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import created_between, month_start, ts_literal
-from ..functions.money import as_double, dec, exact_sum, minus, times, zero
+from ..functions.money import as_double, dec, exact_sum, minus, times, total_times, zero
 from ..functions.text import contains_text
 from ..operators import stock as st
 from ..operators.filters import page_rows, with_count
@@ -202,7 +202,7 @@ def stock_movement_by_month(spark: SparkSession, location: str) -> DataFrame:
         per_lot_month.join(lots.select("item_stock_in_id", "inventory_id", "cost"), "item_stock_in_id")
         .groupBy("inventory_id", "month")
         .agg(exact_sum(F.col("drawn")).alias("oq"),
-             exact_sum((F.col("drawn") * dec("cost")).cast("decimal(38,12)")).alias("oc"))
+             exact_sum(total_times(F.col("drawn"), "cost")).alias("oc"))
     )
     both = ins.join(outs, ["inventory_id", "month"], "full_outer")
     q = {c: F.coalesce(F.col(c), zero()) for c in ("iq", "ic", "oq", "oc")}
@@ -224,7 +224,7 @@ def overdrawn_lots(spark: SparkSession, location: str) -> DataFrame:
         "item_stock_in_id", "inventory_id", "quantity",
         as_double(F.col("drawn")).alias("drawn_quantity"),
         as_double(excess).alias("excess_quantity"),
-        as_double((excess * dec("cost")).cast("decimal(38,12)")).alias("excess_cost"),
+        as_double(total_times(excess, "cost")).alias("excess_cost"),
         "draw_count",
     )
 
@@ -304,7 +304,7 @@ def _draw_cost_per_line(draws: DataFrame, lots: DataFrame, line_key: str) -> Dat
     )
     costed = per.join(lots.select("item_stock_in_id", "cost"), "item_stock_in_id", "left")
     return costed.groupBy(line_key).agg(
-        exact_sum((F.col("drawn") * dec("cost")).cast("decimal(38,12)")).alias("line_draw_cost"),
+        exact_sum(total_times(F.col("drawn"), "cost")).alias("line_draw_cost"),
         F.sum("n").alias("line_draws"),
     )
 

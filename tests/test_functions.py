@@ -144,3 +144,17 @@ def test_export_report_titles_and_empty_sheet(spark, tmp_path):
     assert manifest[("users", 2)] == ("users (0)", "MIDDLE Name")
     back = spark.read.option("header", "true").csv(os.path.join(str(tmp_path), "users"))
     assert back.columns == ["User ID", "MIDDLE Name"] and back.count() == 0
+
+
+def test_values_keep_twelve_places(spark):
+    """7.123457 at 0.333333 has twelve decimal places, on the way out of a lot as on the way in."""
+    from decimal import Decimal
+
+    from lotledger.operators.stock import lot_balances_exact, stock_in_totals_exact, stock_out_totals_exact
+
+    lots = spark.createDataFrame([("l", "i", 7.123457, 0.333333)], "item_stock_in_id string, inventory_id string, quantity double, cost double")
+    draws = spark.createDataFrame([("l", 7.123457)], "item_stock_in_id string, quantity double")
+    exact = Decimal("7.123457") * Decimal("0.333333")
+    assert stock_in_totals_exact(lots).first()["in_cost"] == exact
+    assert stock_out_totals_exact(draws, lots).first()["out_cost"] == exact
+    assert lot_balances_exact(lots, draws.where("false")).first()["total_cost_exact"] == exact
