@@ -180,7 +180,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, recall: float = 0.97
     dealt = placed.join(F.broadcast(block_counts), "leaf").withColumn("block", F.pmod("k", "blocks"))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        # A query is copied to each of its leaves, so few are handed on at a time.
+        for batch in (b.iloc[i:i + 100] for b in batches for i in range(0, len(b), 100)):
             to = [[(leaf, b) for leaf in shared.value.visits(q, visits) for b in range(blocks.get(leaf, 0))] for q in matrix(batch["v"])]
             out = batch.loc[batch.index.repeat([len(t) for t in to])].reset_index(drop=True)
             yield out.assign(leaf=[leaf for t in to for leaf, _ in t], block=[b for t in to for _, b in t])
