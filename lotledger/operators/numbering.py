@@ -38,33 +38,23 @@ def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-# Inputs up to this many rows are numbered by one window task: the bound is checked by a
-# count first, and a plain window over a total order needs no materialisation.
-SMALL_INPUT_ROWS = 200_000
-
-
 def number_rows(
     df: DataFrame,
     order_by: list,
     group_by: list[str] | tuple = (),
     name: str = "row_number",
     slices: int | None = None,
-    small_rows: int = SMALL_INPUT_ROWS,
 ) -> DataFrame:
     """Add a 1-based ``name`` column numbering rows by ``order_by`` within each ``group_by`` group.
 
-    The order must be total (no ties) for the numbering to be deterministic.  An input of
-    at most ``small_rows`` rows (counted first) is numbered with a window; a larger one is
-    spread over ``slices`` range partitions (default: the session's shuffle partitions),
-    so no task holds more than its slice even when one group is a third of the rows.
+    The order must be total (no ties) for the numbering to be deterministic.  Rows are spread
+    over ``slices`` range partitions (default: the session's shuffle partitions), so no task
+    holds more than its slice even when one group is a third of the rows.  A null group is a
+    group like any other.
     """
     spark = df.sparkSession
     group_by = list(group_by)
     keys = _as_cols(group_by) + _as_cols(order_by)
-    if small_rows and df.count() <= small_rows:
-        w = Window.partitionBy(*_as_cols(group_by)).orderBy(*_as_cols(order_by)) if group_by else \
-            Window.orderBy(*_as_cols(order_by))
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n, *keys)
@@ -84,14 +74,15 @@ def number_rows(
             name, F.col("_offset") + F.col("_pos") + 1
         )
         return out.drop("_slice", "_pos", "_offset")
-    per = tagged.groupBy("_slice", *group_by).agg(
+    # One row per slice and group in it: groups meet their own few rows again, null keys included.
+    names = [f"_group_{i}" for i in range(len(group_by))]
+    per = tagged.groupBy("_slice", *[F.col(g).alias(n) for g, n in zip(group_by, names)]).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
-    w = Window.partitionBy(*group_by).orderBy("_slice")
-    per = per.select(
-        "_slice", *group_by, "_first", (F.sum("_n").over(w) - F.col("_n")).alias("_offset")
-    )
-    out = tagged.join(per, ["_slice", *group_by]).withColumn(
-        name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1
-    )
-    return out.drop("_slice", "_pos", "_offset", "_first")
+    w = Window.partitionBy(*names).orderBy("_slice")
+    per = per.select(F.col("_slice").alias("_of_slice"), *names, "_first", (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
+    same = F.col("_slice") == F.col("_of_slice")
+    for g, n in zip(group_by, names):
+        same = same & F.col(g).eqNullSafe(F.col(n))
+    out = tagged.join(per, same).withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+    return out.drop("_slice", "_pos", "_offset", "_first", "_of_slice", *names)

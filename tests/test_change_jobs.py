@@ -113,15 +113,16 @@ def test_purchase_completion_posts_one_lot_per_new_line(spark, tmp_path, warehou
     assert got == [(1, "I2", 4.0)]
 
 
-def test_number_rows_spreads_a_hot_group(spark):
-    rows = [("hot", i) for i in range(300)] + [("cold", i) for i in range(5)]
+@pytest.mark.parametrize("slices", [1, 4, 7])
+def test_number_rows_spreads_a_hot_group(spark, slices):
+    rows = [("hot", i) for i in range(300)] + [("cold", i) for i in range(5)] + [(None, i) for i in range(9)]
     df = spark.createDataFrame(rows, "g string, v int")
-    spread = number_rows(df, ["v"], ["g"], name="n", slices=7, small_rows=0)
-    window = number_rows(df, ["v"], ["g"], name="n")
-    assert sorted(spread.collect()) == sorted(window.collect())
-    whole = number_rows(df, ["g", "v"], name="n", slices=5, small_rows=0)
-    assert sorted(r.n for r in whole.collect()) == list(range(1, 306))
-    assert whole.where((F.col("g") == "cold") & (F.col("v") == 0)).first().n == 1
+    numbered = number_rows(df, ["v"], ["g"], name="n", slices=slices)
+    assert sorted(map(str, numbered.collect())) == sorted(f"Row(g={g!r}, v={v}, n={v + 1})" for g, v in rows)
+    whole = {(r.g, r.v): r.n for r in number_rows(df, ["g", "v"], name="n", slices=slices).collect()}
+    in_order = sorted(rows, key=lambda r: (r[0] is not None, r))
+    assert whole == {r: i + 1 for i, r in enumerate(in_order)}
+    assert number_rows(df.where("v < 0"), ["v"], ["g"], name="n", slices=slices).count() == 0
 
 
 def test_cascade_leaves_no_orphan(spark, tmp_path, warehouse):
