@@ -220,7 +220,7 @@ def document_counts(heads: DataFrame, draws: DataFrame, key: str) -> DataFrame:
 
 # ---- master-row patches ---------------------------------------------------------------
 
-# Columns that may never be null: an explicit null sent for them leaves the stored value.
+# Columns that may never be null: an explicit null sent for them changes nothing.
 NEVER_NULL = {
     "suppliers": {"supplier_name", "contact_name", "contact_no"},
     "catalog_items": {"item_name", "item_description", "item_type", "item_measurement", "item_measurement_type"},
@@ -240,16 +240,15 @@ def patch_master_rows(table: DataFrame, name: str, patches: DataFrame, fields: l
     aggs = [F.max("ts").alias("updated_at"), F.count(F.lit(1)).cast("int").alias("patches")]
     for f in fields:
         was_sent = F.array_contains("sent_fields", f)
+        if f in NEVER_NULL.get(name, set()):
+            was_sent = was_sent & F.col(f"doc.{f}").isNotNull()
         aggs.append(F.max(F.when(was_sent, order)).alias(f"_sent_{f}"))
         aggs.append(F.max_by(F.col(f"doc.{f}"), F.when(was_sent, order)).alias(f"_new_{f}"))
     per = patches.groupBy(F.col("target_id").alias(key)).agg(*aggs)
     joined = table.drop("updated_at").join(per, key)
     out = joined
     for f in fields:
-        new = F.col(f"_new_{f}")
-        if f in NEVER_NULL.get(name, set()):
-            new = F.coalesce(new, F.col(f))
-        out = out.withColumn(f, F.when(F.col(f"_sent_{f}").isNotNull(), new).otherwise(F.col(f)))
+        out = out.withColumn(f, F.when(F.col(f"_sent_{f}").isNotNull(), F.col(f"_new_{f}")).otherwise(F.col(f)))
     return out.select(*[f.name for f in TABLES[name].fields], "patches")
 
 
@@ -260,12 +259,20 @@ def replace_rows(table: DataFrame, name: str, updated: DataFrame) -> DataFrame:
     return table.join(updated.select(key), key, "left_anti").select(*cols).unionByName(updated.select(*cols))
 
 
-def append_rows(table: DataFrame, name: str, new: DataFrame) -> DataFrame:
-    """``table`` plus the new rows whose keys it does not hold yet (a replay adds nothing)."""
+def unstored_rows(table: DataFrame, name: str, new: DataFrame) -> DataFrame:
+    """The new rows whose keys ``table`` does not hold yet, in the table's columns.
+
+    The table is searched for the new keys first: it then needs no shuffle when they are few.
+    """
     key = KEYS[name]
     cols = [f.name for f in TABLES[name].fields]
-    fresh = new.select(*cols).join(table.select(key), key, "left_anti")
-    return table.select(*cols).unionByName(fresh)
+    held = table.select(key).join(new.select(key), key, "left_semi")
+    return new.select(*cols).join(held, key, "left_anti").select(*cols)
+
+
+def append_rows(table: DataFrame, name: str, new: DataFrame) -> DataFrame:
+    """``table`` plus the new rows whose keys it does not hold yet (a replay adds nothing)."""
+    return table.select(*TABLES[name].names).unionByName(unstored_rows(table, name, new))
 
 
 # ---- cascading deletes ----------------------------------------------------------------

@@ -4,7 +4,8 @@ Each job admits the change requests stored at ``location`` (see :mod:`lotledger.
 computes its new rows as a pure DataFrame step, materialises them once in the shared
 checkpoint folder (so what is written and what is returned are the same rows, and a lost
 executor does not recompute a different numbering), publishes the next version of the
-tables it touches, and returns the rows.
+tables it touches, and returns the rows.  Each job builds on the version its last run
+published, and a set of change requests that it applied before changes nothing.
 
 Versions are published under :func:`lotledger.sources.versions.store_root` for the input
 folder; the stored input tables themselves are never modified.
@@ -18,20 +19,10 @@ from pyspark.sql import functions as F
 from ..operators import changes as ch
 from ..operators.numbering import reliable_checkpoint
 from ..schema import DOCUMENTS, ENTITY_TABLES, KEYS, LEDGER_TABLES, TABLES
-from ..sources.tables import Ledger, table_path
+from ..sources.tables import Ledger
 from ..sources.versions import VersionedStore, store_root
 from .admission import ChangeSet
-
-
-def _store(spark: SparkSession, location: str, purpose: str) -> tuple[VersionedStore, dict[str, str]]:
-    store = VersionedStore(spark, store_root(spark, location, purpose))
-    base = {name: table_path(location, name) for name in LEDGER_TABLES}
-    return store, base
-
-
-def _publish(spark, location, purpose, tables: dict[str, DataFrame]) -> int:
-    store, base = _store(spark, location, purpose)
-    return store.publish(tables, base=base)
+from .change_run import ChangeRun
 
 
 # ---- inserts ---------------------------------------------------------------------------
@@ -39,27 +30,28 @@ def _publish(spark, location, purpose, tables: dict[str, DataFrame]) -> int:
 
 def create_suppliers(spark: SparkSession, location: str) -> DataFrame:
     """Insert accepted new suppliers and publish the suppliers table's next version."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "create_suppliers")
+    cs = ChangeSet(run.ledger, materialize=True)
     new = reliable_checkpoint(ch.insert_suppliers(cs.accepted("supplier", "post"), cs.t["suppliers"]))
-    _publish(spark, location, "create_suppliers", {"suppliers": ch.append_rows(cs.t["suppliers"], "suppliers", new)})
+    run.publish(appended={"suppliers": new})
     return new.select("change_id", *[f.name for f in TABLES["suppliers"].fields])
 
 
 def create_items(spark: SparkSession, location: str) -> DataFrame:
     """Insert accepted new catalogue items and publish the items table's next version."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "create_items")
+    cs = ChangeSet(run.ledger, materialize=True)
     new = reliable_checkpoint(ch.insert_items(cs.accepted("item", "post"), cs.t["catalog_items"]))
-    _publish(spark, location, "create_items",
-             {"catalog_items": ch.append_rows(cs.t["catalog_items"], "catalog_items", new)})
+    run.publish(appended={"catalog_items": new})
     return new.select("change_id", *[f.name for f in TABLES["catalog_items"].fields])
 
 
 def register_users(spark: SparkSession, location: str) -> DataFrame:
     """Register accepted new staff accounts and publish the users table's next version."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "register_users")
+    cs = ChangeSet(run.ledger, materialize=True)
     new = reliable_checkpoint(ch.insert_users(cs.accepted("user", "post")))
-    _publish(spark, location, "register_users",
-             {"staff_users": ch.append_rows(cs.t["staff_users"], "staff_users", new)})
+    run.publish(appended={"staff_users": new})
     return new.select("change_id", "user_id", "first_name", "middle_name", "last_name", "full_name", "role",
                       "email", "mobile_no", "created_at")
 
@@ -70,13 +62,14 @@ def _line_counts(lines: DataFrame) -> DataFrame:
 
 def create_purchase_orders(spark: SparkSession, location: str) -> DataFrame:
     """Create accepted purchase orders with their lines; publish both tables together. No lot is posted."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "create_purchase_orders")
+    cs = ChangeSet(run.ledger, materialize=True)
     heads, lines = ch.insert_purchase_orders(cs.accepted("purchase_order", "post"), cs.t["purchase_orders"],
                                              cs.t["purchase_lines"])
     heads, lines = reliable_checkpoint(heads), reliable_checkpoint(lines)
-    _publish(spark, location, "create_purchase_orders", {
-        "purchase_orders": ch.append_rows(cs.t["purchase_orders"], "purchase_orders", heads),
-        "purchase_lines": ch.append_rows(cs.t["purchase_lines"], "purchase_lines", lines),
+    run.publish(appended={
+        "purchase_orders": heads,
+        "purchase_lines": lines,
     })
     out = heads.join(_line_counts(lines), "change_id", "left")
     return out.select("change_id", "purchase_order_id", "id_seq", "supplier_id", "status", "order_by_user_id",
@@ -86,15 +79,16 @@ def create_purchase_orders(spark: SparkSession, location: str) -> DataFrame:
 
 def create_batch_orders(spark: SparkSession, location: str) -> DataFrame:
     """Create accepted batches with input lines and draws; publish the three tables together."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "create_batch_orders")
+    cs = ChangeSet(run.ledger, materialize=True)
     heads, lines, raw = ch.insert_batch_orders(cs.accepted("batch_order", "post"), cs.t["batch_orders"],
                                                cs.t["batch_lines"])
     draws = ch.number_draws(raw, cs.t["stock_draws"])
     heads, lines, draws = reliable_checkpoint(heads), reliable_checkpoint(lines), reliable_checkpoint(draws)
-    _publish(spark, location, "create_batch_orders", {
-        "batch_orders": ch.append_rows(cs.t["batch_orders"], "batch_orders", heads),
-        "batch_lines": ch.append_rows(cs.t["batch_lines"], "batch_lines", lines),
-        "stock_draws": ch.append_rows(cs.t["stock_draws"], "stock_draws", draws),
+    run.publish(appended={
+        "batch_orders": heads,
+        "batch_lines": lines,
+        "stock_draws": draws,
     })
     out = heads.join(_line_counts(lines), "change_id", "left").join(
         ch.document_counts(heads, draws, "batch_order_id"), "change_id")
@@ -105,14 +99,15 @@ def create_batch_orders(spark: SparkSession, location: str) -> DataFrame:
 
 def create_sales(spark: SparkSession, location: str) -> DataFrame:
     """Create accepted sales with lines and draws, totals stored as sent; publish the three tables together."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "create_sales")
+    cs = ChangeSet(run.ledger, materialize=True)
     heads, lines, raw = ch.insert_sales(cs.accepted("sale", "post"), cs.t["sale_orders"], cs.t["sale_details"])
     draws = ch.number_draws(raw, cs.t["stock_draws"])
     heads, lines, draws = reliable_checkpoint(heads), reliable_checkpoint(lines), reliable_checkpoint(draws)
-    _publish(spark, location, "create_sales", {
-        "sale_orders": ch.append_rows(cs.t["sale_orders"], "sale_orders", heads),
-        "sale_details": ch.append_rows(cs.t["sale_details"], "sale_details", lines),
-        "stock_draws": ch.append_rows(cs.t["stock_draws"], "stock_draws", draws),
+    run.publish(appended={
+        "sale_orders": heads,
+        "sale_details": lines,
+        "stock_draws": draws,
     })
     out = heads.join(_line_counts(lines), "change_id", "left").join(
         ch.document_counts(heads, draws, "sales_id"), "change_id")
@@ -139,9 +134,10 @@ def posted_draws(cs: ChangeSet) -> DataFrame:
 
 def post_draws(spark: SparkSession, location: str) -> DataFrame:
     """Append the draws named in accepted batch and sale documents, with no balance check."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "post_draws")
+    cs = ChangeSet(run.ledger, materialize=True)
     rows = reliable_checkpoint(ch.number_draws(posted_draws(cs), cs.t["stock_draws"]))
-    _publish(spark, location, "post_draws", {"stock_draws": ch.append_rows(cs.t["stock_draws"], "stock_draws", rows)})
+    run.publish(appended={"stock_draws": rows})
     return rows.select(
         "change_id", F.col("position").cast("int").alias("line_position"),
         F.col("draw_position").cast("int").alias("draw_position"), "item_stock_in_id", "quantity", "status",
@@ -168,11 +164,10 @@ def patched_masters(cs: ChangeSet) -> dict[str, DataFrame]:
 
 def update_master_rows(spark: SparkSession, location: str) -> DataFrame:
     """Apply accepted supplier and item patches; publish both tables; report the final patched items."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "update_master_rows")
+    cs = ChangeSet(run.ledger, materialize=True)
     patched = {k: reliable_checkpoint(v) for k, v in patched_masters(cs).items()}
-    _publish(spark, location, "update_master_rows", {
-        name: ch.replace_rows(cs.t[name], name, rows) for name, rows in patched.items()
-    })
+    run.publish({name: ch.replace_rows(cs.t[name], name, rows) for name, rows in patched.items() if not rows.isEmpty()})
     return patched["catalog_items"].select("inventory_id", "item_name", "item_description", "item_type",
                                            "item_measurement", "item_measurement_type", "updated_at", "patches")
 
@@ -241,11 +236,11 @@ def _lots_from(rows: DataFrame, lots: DataFrame, origin_cols: dict[str, str]) ->
 
 def post_purchase_receipts(spark: SparkSession, location: str) -> DataFrame:
     """Lots for purchase orders edited to completed; appended to stock_lots, each line once."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "post_purchase_receipts")
+    cs = ChangeSet(run.ledger, materialize=True)
     rows = reliable_checkpoint(receipts(cs))
     lots = _lots_from(rows, cs.t["stock_lots"], {"purchase_order_details_id": "purchase_order_details_id"})
-    _publish(spark, location, "post_purchase_receipts",
-             {"stock_lots": ch.append_rows(cs.t["stock_lots"], "stock_lots", lots)})
+    run.publish(appended={"stock_lots": lots})
     return rows.select("change_id", "position", "purchase_order_details_id", "inventory_id", "quantity", "cost",
                        "created_at")
 
@@ -274,11 +269,11 @@ def production(cs: ChangeSet) -> DataFrame:
 
 def post_production(spark: SparkSession, location: str) -> DataFrame:
     """Product lots for batches edited to completed; appended to stock_lots, each batch once."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "post_production")
+    cs = ChangeSet(run.ledger, materialize=True)
     rows = reliable_checkpoint(production(cs))
     lots = _lots_from(rows, cs.t["stock_lots"], {"batch_order_id": "batch_order_id"})
-    _publish(spark, location, "post_production",
-             {"stock_lots": ch.append_rows(cs.t["stock_lots"], "stock_lots", lots)})
+    run.publish(appended={"stock_lots": lots})
     return rows.select("change_id", "batch_order_id", "inventory_id", "quantity", "cost", "created_at")
 
 
@@ -295,17 +290,17 @@ def delete_roots(cs: ChangeSet) -> dict[str, DataFrame]:
 
 def cascade_delete(spark: SparkSession, location: str) -> DataFrame:
     """Rows removed by accepted deletes and all their dependants; next versions of touched tables."""
-    t = Ledger(spark, location)
-    cs = ChangeSet(t, materialize=True)
-    tables = {n: t[n] for n in LEDGER_TABLES}
+    run = ChangeRun(spark, location, "cascade_delete")
+    cs = ChangeSet(run.ledger, materialize=True)
+    tables = {n: run.ledger[n] for n in LEDGER_TABLES}
     removed = ch.cascade_keys(tables, delete_roots(cs), keep=reliable_checkpoint)
     listed = [keys.select(F.lit(name).alias("table"), "key") for name, keys in removed.items()]
     out = listed[0]
     for p in listed[1:]:
         out = out.unionByName(p)
     out = reliable_checkpoint(out)
-    gone = {name: out.where(F.col("table") == name).select("key") for name in removed}
-    _publish(spark, location, "cascade_delete", {name: ch.remove_keys(t[name], name, keys) for name, keys in gone.items()})
+    touched = [r["table"] for r in out.select("table").distinct().collect()]
+    run.publish({name: ch.remove_keys(tables[name], name, out.where(F.col("table") == name).select("key")) for name in touched})
     return out
 
 
@@ -377,19 +372,24 @@ def _audit_diffs(cs: ChangeSet) -> DataFrame:
     return out
 
 
+def audit_tables(log: DataFrame) -> dict[str, DataFrame]:
+    """New rows of the stored audit log, and of its links from successful changes to their rows."""
+    log_id = ch.new_key("audit_log", "change_id").alias("activity_logs_id")
+    return {
+        "audit_log": log.select(log_id, "action_type", "action_status", F.to_json("updated_fields").alias("updated_fields"),
+                                "timestamp", "error", "user_id", "change_id"),
+        "audit_links": log.where(F.col("action_status") == "success").select(
+            ch.new_key("audit_links", "change_id").alias("activity_logs_relations_id"), log_id, "user_id", "change_id",
+            "target_id"),
+    }
+
+
 def audit_changes(spark: SparkSession, location: str) -> DataFrame:
     """Append one audit log entry per attempted change by a known actor, and links for successes."""
-    cs = ChangeSet(Ledger(spark, location), materialize=True)
+    run = ChangeRun(spark, location, "audit_changes")
+    cs = ChangeSet(run.ledger, materialize=True)
     log = reliable_checkpoint(audit_entries(cs))
-    store, _ = _store(spark, location, "audit_changes")
-    store.publish({
-        "audit_log": log.select(
-            ch.new_key("audit_log", "change_id").alias("activity_logs_id"), "action_type", "action_status",
-            F.to_json("updated_fields").alias("updated_fields"), "timestamp", "error", "user_id", "change_id"),
-        "audit_links": log.where(F.col("action_status") == "success").select(
-            ch.new_key("audit_links", "change_id").alias("activity_logs_relations_id"),
-            ch.new_key("audit_log", "change_id").alias("activity_logs_id"), "user_id", "change_id", "target_id"),
-    })
+    run.publish(appended=audit_tables(log))
     return log
 
 
@@ -399,8 +399,13 @@ def audit_changes(spark: SparkSession, location: str) -> DataFrame:
 def publish_table_versions(spark: SparkSession, location: str) -> DataFrame:
     """Write every ledger table as the next complete version and report what readers now see."""
     t = Ledger(spark, location)
-    store, _ = _store(spark, location, "publish_table_versions")
+    store = VersionedStore(spark, store_root(spark, location, "publish_table_versions"))
     version = store.publish({name: t[name] for name in LEDGER_TABLES})
+    return table_counts(store, version)
+
+
+def table_counts(store: VersionedStore, version: int) -> DataFrame:
+    """One row per ledger table of a published version: its version number and rows."""
     counts = [store.read(name, version).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table"), F.lit(version).cast("bigint").alias("version"), "rows") for name in LEDGER_TABLES]
     out = counts[0]

@@ -38,10 +38,10 @@ def check_schema(name: str, found, declared) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-def scan_table(spark: SparkSession, location: str, name: str, path: str | None = None) -> DataFrame:
-    """Read one declared table; extra stored columns are dropped, never cast."""
+def scan_table(spark: SparkSession, location: str, name: str, *paths: str) -> DataFrame:
+    """Read one declared table, from ``paths`` if given; extra stored columns are dropped, never cast."""
     declared = TABLES[name]
-    df = spark.read.parquet(path or table_path(location, name))
+    df = spark.read.parquet(*(paths or [table_path(location, name)]))
     check_schema(name, df.schema, declared)
     return df.select(*[F.col(f.name) for f in declared.fields])
 

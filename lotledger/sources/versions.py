@@ -2,13 +2,15 @@
 
 Layout under a root folder::
 
-    <root>/v<N>/<table>/              Parquet data written by version N
-    <root>/_manifests/v<N>.json       written last: which folder holds each table at version N
+    <root>/v<N>-<attempt>/<table>/    Parquet data written by one attempt at version N
+    <root>/_manifests/v<N>.json       written last: the folders that hold each table at version N
+    <root>/_tags/<tag>-<N>            finds the version that carries a tag
 
-A version exists for readers only once its manifest is written, so a failed publish
-leaves nothing visible and re-running it rewrites the same folders.  A table a change set
-does not touch is not copied: the manifest points at the folder of the version that last
-wrote it.  One writer at a time is enforced with a lock file created atomically.
+A version exists for readers only once its manifest is there, so a failed publish leaves
+nothing visible and blocks nobody.  The manifest appears by a rename that fails when the
+version is taken: of several writers of one version, one wins and the others get
+:class:`PublishConflict`.  A table that only gained rows keeps its folders and gets one more
+with the new rows; a table that did not change keeps its folders.
 
 All file operations go through Hadoop's FileSystem API, so the same code works on local
 disk, HDFS or an object store.
@@ -18,26 +20,31 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..schema import TABLES
 from .tables import scan_table
 
 
 class PublishConflict(RuntimeError):
-    """Another writer holds the lock of this store."""
+    """Another writer published the version that this one was about to publish."""
 
 
 class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.root = self._absolute(root.rstrip("/"))
+        self._fs = self._Path(self.root).getFileSystem(self._conf)
 
     # -- file helpers -------------------------------------------------------------------
+    def _absolute(self, path: str) -> str:
+        path = self._Path(path)
+        return path.getFileSystem(self._conf).makeQualified(path).toString()
+
     def _path(self, *parts: str):
         return self._Path("/".join([self.root, *parts]))
 
@@ -84,39 +91,57 @@ class VersionedStore:
             return {"version": 0, "tables": {}}
         return json.loads(self._read_text(self._path("_manifests", f"v{version}.json")))
 
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        return scan_table(self.spark, self.root, table, path=self.folder(table, version))
-
-    def folder(self, table: str, version: int | None = None) -> str:
-        """Absolute folder of ``table`` at ``version`` (latest by default)."""
-        folder = self.manifest(version)["tables"][table]
-        return folder if folder.startswith("/") or "://" in folder else f"{self.root}/{folder}"
-
-    def publish(self, tables: dict[str, DataFrame], base: dict[str, str] | None = None, tag: str | None = None) -> int:
-        """Write ``tables`` as the next version and mark it complete; returns the version number.
+    def folders(self, table: str, version: int | None = None) -> list[str]:
+        """Absolute folders that together hold ``table`` at ``version`` (latest by default)."""
+        return [f if ":/" in f else f"{self.root}/{f}" for f in self.manifest(version)["tables"][table]]
 
-        Tables not given keep the folder they had in the latest version (or ``base``, a map of
-        table -> folder outside this store, used for the first version over stored tables).
-        ``tag`` is kept in the manifest (a stream records its batch id there).
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        folders = self.folders(table, version)
+        return scan_table(self.spark, self.root, table, *folders) if table in TABLES else self.spark.read.parquet(*folders)
+
+    def tagged(self, tag: str) -> int | None:
+        """The version published with ``tag``, if any."""
+        for status in self._fs.globStatus(self._path("_tags", f"{tag}-*")) or []:
+            version = int(status.getPath().getName().rpartition("-")[2])
+            if self._fs.exists(self._path("_manifests", f"v{version}.json")) and self.manifest(version)["tag"] == tag:
+                return version
+        return None
+
+    def publish(self, replaced: dict[str, DataFrame], appended: dict[str, DataFrame] | None = None,
+                base: dict[str, str] | None = None, tag: str | None = None, follows: int | None = None) -> int:
+        """Publish the next version and return its number.
+
+        ``replaced`` holds whole tables, ``appended`` only new rows; every other table stays as
+        it was in version ``follows`` (the latest by default), which the new one must come right
+        after.  ``base`` maps tables to stored datasets outside this store, where the first
+        version starts.  ``tag`` is kept with the version, see :meth:`tagged`.
         """
-        lock = self._path("_lock")
+        follows = self.latest() if follows is None else follows
+        version = follows + 1
+        tables = dict(self.manifest(follows)["tables"]) if follows else {
+            name: [self._absolute(path)] for name, path in (base or {}).items()}
+        attempt = f"v{version}-{uuid.uuid4().hex}"
+        for name, rows in [*replaced.items(), *(appended or {}).items()]:
+            rows.write.parquet(f"{self.root}/{attempt}/{name}")
+            earlier = [] if name in replaced else tables.get(name, [])
+            tables[name] = [*earlier, f"{attempt}/{name}"]
+        if tag:
+            self._write_text(self._path("_tags", f"{tag}-{version}"), "")
+        draft = self._path(attempt, "manifest.json")
+        self._write_text(draft, json.dumps({"version": version, "tables": tables, "tag": tag}, sort_keys=True))
+        self._reveal(draft, self._path("_manifests", f"v{version}.json"))
+        return version
+
+    def _reveal(self, draft, manifest) -> None:
+        sc = self.spark.sparkContext
+        self._fs.mkdirs(manifest.getParent())
+        options = sc._gateway.new_array(sc._jvm.org.apache.hadoop.fs.Options.Rename, 0)
         try:
-            self._write_text(lock, "locked", overwrite=False)
+            sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(manifest.toUri(), self._conf).rename(draft, manifest, options)
         except Exception as exc:
-            raise PublishConflict(f"{self.root} is being published by another writer") from exc
-        try:
-            version = self.latest() + 1
-            previous = self.manifest()["tables"] if version > 1 else dict(base or {})
-            folders = dict(previous)
-            for name, df in tables.items():
-                folder = f"v{version}/{name}"
-                df.write.mode("overwrite").parquet(f"{self.root}/{folder}")
-                folders[name] = folder
-            manifest = {"version": version, "tables": folders, "tag": tag}
-            self._write_text(self._path("_manifests", f"v{version}.json"), json.dumps(manifest, sort_keys=True))
-            return version
-        finally:
-            self._fs.delete(lock, False)
+            if self._fs.exists(manifest):
+                raise PublishConflict(f"{manifest.toString()} was published by another writer") from exc
+            raise
 
 
 def store_root(spark: SparkSession, location: str, purpose: str) -> str:

@@ -48,6 +48,47 @@ def test_creates_number_after_stored_rows_and_replay_adds_nothing(spark, tmp_pat
     assert again == {k: v[:2] for k, v in first.items()}
 
 
+def _published(spark, loc, purpose):
+    from lotledger.sources.versions import VersionedStore, store_root
+    return VersionedStore(spark, store_root(spark, loc, purpose))
+
+
+def test_change_sets_build_on_each_other_and_a_repeated_one_adds_nothing(spark, tmp_path, warehouse):
+    rice = change(1, "item", "post", {"item_name": "Rice", "item_measurement": 1, "item_measurement_type": "kg"})
+    sugar = change(2, "item", "post", {"item_name": "Sugar", "item_measurement": 1, "item_measurement_type": "kg"})
+    gone = [change(3, "item", "delete", target="I1"), change(4, "item", "delete", target="I2")]
+    # The second set delivers the first change again.
+    for item_changes, deletes in (([rice], gone[:1]), ([rice, sugar], gone[1:]), ([rice], gone[:1])):
+        loc = _ledger(spark, tmp_path, item_changes)
+        created = [r.item_name for r in cj.create_items(spark, loc).collect()]
+        assert created == [item_changes[-1]["document"].split('"')[3]]
+        loc = _ledger(spark, tmp_path, deletes)
+        assert ("catalog_items", deletes[0]["target_id"]) in {tuple(r) for r in cj.cascade_delete(spark, loc).collect()}
+    store = _published(spark, loc, "create_items")
+    assert store.latest() == 2
+    assert sorted(r.item_name for r in store.read("catalog_items").collect()) == [
+        "Chili Sauce", "Rice", "Salt", "Sugar", "Vinegar"]
+    assert store.folders("stock_draws") == store.folders("stock_draws", 1) and len(store.folders("catalog_items")) == 3
+    assert [r.inventory_id for r in _published(spark, loc, "cascade_delete").read("catalog_items").collect()] == ["I3"]
+
+
+def test_one_of_two_writers_of_a_version_wins(spark, tmp_path):
+    from lotledger.sources.versions import PublishConflict, VersionedStore
+    store = VersionedStore(spark, str(tmp_path / "store"))
+    assert store.publish({"numbers": spark.range(3)}) == 1
+    with pytest.raises(PublishConflict):
+        store.publish({"numbers": spark.range(5)}, follows=0)
+    assert store.read("numbers").count() == 3
+    assert store.publish({}, {"numbers": spark.range(2)}) == 2 and store.read("numbers").count() == 5
+
+
+def test_a_later_null_keeps_the_earlier_patch(spark, tmp_path, warehouse):
+    base = {"item_name": "Vinegar", "item_measurement": 500, "item_measurement_type": "mL"}
+    loc = _ledger(spark, tmp_path, [change(1, "item", "patch", {**base, "item_description": "first patch"}, target="I1"),
+                                    change(2, "item", "patch", {**base, "item_description": None}, target="I1")])
+    assert [r.item_description for r in cj.update_master_rows(spark, loc).collect()] == ["first patch"]
+
+
 def test_diff_walks_only_sent_fields(spark, tmp_path, warehouse):
     loc = _ledger(spark, tmp_path, [
         change(1, "item", "patch", {"item_name": "Vinegar", "item_measurement": 500, "item_type": "product"},
