@@ -3,8 +3,9 @@
 Terms whose presence depends on the label in a sample of labelled documents span the
 vectors; their weights are TF-IDF, with document frequencies over all documents.  The
 examples lie in blocks of an inverted index that keeps, for each term, the largest weight in
-each block.  A document's terms bound its cosine with a whole block, so blocks are visited
-from the highest bound down until none can hold a nearer example: the nearest are exact.
+each block.  A document's terms bound its cosine with a whole block.  The blocks with the
+highest bounds are visited first, then all others that can still hold a nearer example: the
+nearest are exact.
 They vote with their cosine, and the vote is calibrated on the examples themselves, each
 judged by the others.
 
@@ -28,7 +29,8 @@ from .text_arrays import terms, text_slices
 EXAMPLES = 5000  # of each label, at most
 TERMS = 2000  # at most; with the examples, this bounds the index to 80 MB
 NEIGHBOURS = 25
-BLOCK = 64
+BLOCK = 32
+FIRST_BLOCKS = 16
 #: Chi-square a term must reach; chance alone gives it to one in several million.
 LEAST_DEPENDENCE = 28.0
 
@@ -43,6 +45,15 @@ def _term_frequencies(texts: pa.Array, known: np.ndarray) -> Iterator[tuple[int,
         yield first, cell // len(known), cell % len(known), count
 
 
+def _nearest_of(places: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest of the given examples, nearest first; ties go to the smaller place."""
+    if len(cosines) > NEIGHBOURS:
+        near = cosines >= np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
+        places, cosines = places[near], cosines[near]
+    order = np.lexsort((places, -cosines))[:NEIGHBOURS]
+    return places[order], cosines[order]
+
+
 class Index:
     """Labelled examples in blocks, with the largest weight of each term in each block."""
 
@@ -62,38 +73,40 @@ class Index:
         self.ids = [ids[i] for i in order]
         self.blocks = -(-len(order) // BLOCK)
         # The postings of a term: its weight in every example, block after block.
-        self.postings = np.zeros((len(idf), self.blocks * BLOCK), np.float32)
-        self.postings[term, place[row]] = weight
-        weight = self.postings[term, place[row]]
-        self.most = np.zeros((len(idf), self.blocks))
-        np.maximum.at(self.most, (term, place[row] // BLOCK), weight)
+        self.postings = np.zeros((len(idf), self.blocks, BLOCK), np.float32)
+        self.postings[term, place[row] // BLOCK, place[row] % BLOCK] = weight
+        self.most = self.postings.max(2) * np.float32(1 + 1e-5)  # above what rounding can add to a cosine
 
     def nearest(self, term: np.ndarray, count: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples, nearest first; ``without`` is an example to leave out."""
         weight = (1 + np.log(count)) * self.idf[term]
-        weight = weight / np.sqrt((weight**2).sum())
+        weight = (weight / np.sqrt((weight**2).sum())).astype(np.float32)
         bound = weight @ self.most[term]
-        visit = np.argsort(-bound, kind="stable")
-        places, cosines, at, step = np.zeros(0, int), np.zeros(0), 0, 4
-        while at < self.blocks:
-            kth = cosines[NEIGHBOURS - 1] if len(cosines) >= NEIGHBOURS else 0.0
-            blocks = visit[at:at + step]
-            blocks = blocks[bound[blocks] > kth]
-            if not len(blocks):
-                break
-            rows = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            found = weight @ self.postings[term[:, None], rows]
-            keep = found > kth
-            if without >= 0:
-                keep &= rows != without
-            places, cosines = np.concatenate([places, rows[keep]]), np.concatenate([cosines, found[keep]])
-            order = np.lexsort((places, -cosines))[:NEIGHBOURS]
-            places, cosines, at, step = places[order], cosines[order], at + step, step * 2
-        return places, cosines
+        first = np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]
+        places, cosines = self._visit(first, term, weight, without, 0.0)
+        # The nearest of the first blocks set what any other block must be able to reach.
+        kth = cosines[-1] if len(cosines) == NEIGHBOURS else 0.0
+        bound[first] = 0
+        more = self._visit(np.flatnonzero(bound > kth), term, weight, without, kth)
+        return _nearest_of(np.concatenate([places, more[0]]), np.concatenate([cosines, more[1]]))
+
+    def _visit(self, blocks: np.ndarray, term: np.ndarray, weight: np.ndarray, without: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples within the blocks, of those with a cosine above ``least``."""
+        if not len(blocks):
+            return np.zeros(0, int), np.zeros(0, np.float32)
+        if 3 * len(blocks) > self.blocks:  # whole postings are read faster than many parts of them
+            found = weight @ self.postings[term].reshape(len(term), -1)
+            found = found.reshape(self.blocks, BLOCK)[blocks].ravel()
+        else:
+            found = weight @ self.postings[term[:, None], blocks].reshape(len(term), -1)
+        at = np.flatnonzero(found > least)
+        places = blocks[at // BLOCK] * BLOCK + at % BLOCK
+        other = places != without
+        return _nearest_of(places[other], found[at[other]])
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         """Share of label 1 among the neighbours, each counting with its squared cosine; -1 without any."""
-        weight = cosines**2
+        weight = cosines.astype(float)**2
         return float((weight * self.label[places]).sum() / weight.sum()) if len(places) else -1.0
 
 

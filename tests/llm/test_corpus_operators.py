@@ -84,6 +84,28 @@ def test_classifiers_tell_held_out_rows_apart(spark):
     assert all((good[i] > 0.5) == bool(q) and (harm[i] > 0.5) == bool(t) for i, q, t in labels[300:])
 
 
+def test_nearest_examples_against_all_cosines():
+    rng = np.random.default_rng(3)
+    cells = np.argwhere(rng.random((3000, 60)) < 0.1)
+    row, term = cells.T
+    count, idf, label = rng.integers(1, 5, len(row)), rng.random(60) + 0.1, rng.integers(0, 2, 3000)
+    index = toxicity.Index(row, term, count, idf, label, list(range(3000)))
+    weight = np.zeros((3000, 60))
+    weight[row, term] = (1 + np.log(count)) * idf[term]
+    weight /= np.maximum(np.linalg.norm(weight, axis=1, keepdims=True), 1e-9)
+    for i in range(0, 3000, 50):
+        mine = row == i
+        if not mine.any():
+            continue
+        own = int(np.flatnonzero(index.example == i)[0])
+        places, cosines = index.nearest(term[mine], count[mine], own)
+        want = weight @ weight[i]
+        want[i] = 0
+        assert own not in places
+        assert cosines == pytest.approx(want[index.example[places]], abs=1e-5)
+        assert cosines == pytest.approx(np.sort(want[want > 0])[::-1][:toxicity.NEIGHBOURS], abs=1e-5)
+
+
 def test_binomial_bound_and_cutoffs():
     assert quality_rules.at_most(0, 100, 0.01) == pytest.approx(0.99**100)
     good, bad = np.zeros(101, int), np.zeros(101, int)
