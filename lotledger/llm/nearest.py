@@ -9,7 +9,7 @@ vectors, and visits widen until the wanted share of these lies in visited leaves
 Vectors get one more component that makes them equally long; the largest inner product is
 then the smallest distance.  Equal vectors are one entry with its smallest ids, which are all
 that a result can hold, so a very common vector costs as much as any other.  Large leaves are
-searched in blocks by several tasks.
+searched in blocks by several tasks, and many queries in several parts.
 
 Results by case: vectors that are null, zero or of another length than most, that hold null or
 non-finite components, or have no id take no part; repeated rows count once; ties go to the
@@ -32,6 +32,7 @@ SAMPLE = 20_000  # vectors that the tree is fitted on, at most
 LEAF = 400  # vectors in a leaf, about, while the sample is large enough for so many leaves
 BRANCHES = 8
 BLOCK = 4000  # vectors of a leaf that one task searches at a time
+VISITORS = 20_000  # queries that one task puts to a block, at most
 TRIALS = 200  # queries that calibrate the number of visits, at most
 
 
@@ -177,14 +178,16 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, recall: float = 0.97
     placed = stored(entries.mapInPandas(place, "k long, v array<double>, ids array<long>, leaf long"))
     blocks = {r["leaf"]: -(-r["count"] // BLOCK) for r in placed.groupBy("leaf").count().collect()}  # one row a leaf
     block_counts = rows.sparkSession.createDataFrame(list(blocks.items()), "leaf long, blocks long")
-    dealt = placed.join(F.broadcast(block_counts), "leaf").withColumn("block", F.pmod("k", "blocks"))
+    parts = -(-asked.count() // VISITORS)
+    dealt = placed.join(F.broadcast(block_counts), "leaf").select(
+        "leaf", F.pmod("k", "blocks").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "v", "ids")
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A query is copied to each of its leaves, so few are handed on at a time.
         for batch in (b.iloc[i:i + 100] for b in batches for i in range(0, len(b), 100)):
             to = [[(leaf, b) for leaf in shared.value.visits(q, visits) for b in range(blocks.get(leaf, 0))] for q in matrix(batch["v"])]
             out = batch.loc[batch.index.repeat([len(t) for t in to])].reset_index(drop=True)
-            yield out.assign(leaf=[leaf for t in to for leaf, _ in t], block=[b for t in to for _, b in t])
+            yield out.assign(leaf=[leaf for t in to for leaf, _ in t], block=[b for t in to for _, b in t], part=out["k"] % parts)
 
     def search(visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(visitors) or not len(block):
@@ -193,8 +196,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, recall: float = 0.97
         found = [(keys[q], x, -s) for q, top in best(matrix(visitors["v"]), matrix(block["v"]), block["ids"].tolist(), k + 1) for s, x, _ in top]
         return pd.DataFrame(found, columns=["k", "id", "score"])
 
-    found = asked.mapInPandas(visit, "k long, v array<double>, leaf long, block long").groupBy("leaf", "block").cogroup(
-        dealt.groupBy("leaf", "block")).applyInPandas(search, "k long, id long, score double")
+    found = asked.mapInPandas(visit, "k long, v array<double>, leaf long, block long, part int").groupBy("leaf", "block", "part").cogroup(
+        dealt.groupBy("leaf", "block", "part")).applyInPandas(search, "k long, id long, score double")
     results = stored(_smallest(found, "k", [F.desc("score"), F.col("id")], k + 1).groupBy("k").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "id"))).alias("near")))
     own = F.slice(F.filter("near", lambda x: x["id"] != F.col("query_id")), 1, k)
