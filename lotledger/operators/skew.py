@@ -1,10 +1,12 @@
-"""Joining a large table to a keyed one when a few keys carry a large share of the rows.
+"""Joins of large tables in which a few keys, or missing keys, carry a large share of the rows.
 
 A shuffle join sends every row of one key to one task, so a key holding a third of the
-rows makes one task do a third of the work.  Here the hot keys are found first (keys with
-more than ``share`` of all rows; there can be at most ``1 / share`` of them, so the set is
-bounded), their rows on the keyed side are broadcast, and the hot rows of the large side
-are joined map-side where they already are.  All other rows take a normal shuffle join.
+rows makes one task do a third of the work.  :func:`split_join` finds the hot keys first (keys
+with more than ``share`` of all rows; there can be at most ``1 / share`` of them, so the set is
+bounded), broadcasts their rows on the keyed side, and joins the hot rows of the large side
+map-side where they already are.  All other rows take a normal shuffle join.  Rows without a
+key match nothing, but a plain outer join still sends them all to one task;
+:func:`join_known_keys` spreads them out.
 """
 
 from __future__ import annotations
@@ -12,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Keys up to which a set of keys is broadcast (some tens of MB); larger sets are shuffled.
+BROADCAST_KEYS = 500_000
+
 
 def hot_keys(big: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """Keys of ``big`` holding more than ``share`` of its rows (at most ``1 / share`` keys)."""
-    total = big.count()
-    threshold = max(int(total * share), 1)
-    return big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold).select(key)
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    least = counts.agg(F.greatest(F.sum("_n") * F.lit(share), F.lit(1.0)).alias("_least")).scalar()
+    return counts.where(F.col("_n") > least).select(key)
 
 
 def split_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "inner", share: float = 0.01) -> DataFrame:
@@ -33,3 +38,19 @@ def split_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "inner", s
     cold_rows = tagged.where(F.col("_hot").isNull()).drop("_hot")
     hot_keyed = keyed.join(hot.drop("_hot"), key, "left_semi")
     return hot_rows.join(F.broadcast(hot_keyed), key, how).unionByName(cold_rows.join(keyed, key, how))
+
+
+def join_known_keys(big: DataFrame, keyed: DataFrame, key: str, row_id: str) -> DataFrame:
+    """``big.join(keyed, key, "left")`` for text keys that many rows of ``big`` lack.
+
+    A row without a key is dealt out by its ``row_id``, behind a character that no key starts with.
+    """
+    dealt_by = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(row_id)))
+    return big.join(keyed.withColumnRenamed(key, "_key"), dealt_by == F.col("_key"), "left").drop("_key")
+
+
+def rows_with_keys(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``big`` whose key is in ``keys``, filtered where they are read if the keys are few enough."""
+    keys = keys.select(key)
+    few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return big.join(F.broadcast(keys) if few else keys, key, "left_semi")

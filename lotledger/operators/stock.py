@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import document_code
 from ..functions.money import as_double, dec, exact_sum, minus, times, total_times, zero
 from .numbering import number_rows
-from .skew import split_join
+from .skew import join_known_keys, rows_with_keys, split_join
 
 
 def drawn_per_lot(draws: DataFrame) -> DataFrame:
@@ -143,6 +143,7 @@ def open_lots(lots: DataFrame, draws: DataFrame, items=None) -> DataFrame:
             lots = lots.join(items.select("inventory_id").distinct(), "inventory_id", "left_semi")
         else:
             lots = lots.where(F.col("inventory_id").isin(list(items)))
+        draws = rows_with_keys(draws, lots, "item_stock_in_id")
     bal = lot_balances(lots, draws)
     ranked = number_rows(bal, ["id_seq", "item_stock_in_id"], ["inventory_id"], name="rank_in_item")
     return ranked.select(
@@ -181,33 +182,39 @@ def exclude_document_draws(draws: DataFrame, lines: DataFrame, line_key: str, ha
     return kept
 
 
+def _purchase_line_codes(purchase_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    po = purchase_orders.select("purchase_order_id", document_code("PO", "id_seq").alias("purchase_code"))
+    return purchase_lines.select("purchase_order_details_id", "purchase_order_id").join(po, "purchase_order_id").select(
+        "purchase_order_details_id", "purchase_code")
+
+
+def _batch_order_codes(batch_orders: DataFrame) -> DataFrame:
+    return batch_orders.select("batch_order_id", document_code("BO", "id_seq").alias("batch_code"))
+
+
 def purchase_codes(lots: DataFrame, purchase_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
-    """item_stock_in_id -> 'PO-' code of the order owning the lot's purchase line (null when none)."""
-    po = purchase_orders.select("purchase_order_id", F.col("id_seq").alias("_po_seq"))
-    pl = purchase_lines.select("purchase_order_details_id", "purchase_order_id").join(po, "purchase_order_id")
+    """item_stock_in_id -> 'PO-' code of the order owning the lot's purchase line, for lots that have one."""
     return lots.select("item_stock_in_id", "purchase_order_details_id").join(
-        pl, "purchase_order_details_id", "left"
-    ).select("item_stock_in_id", document_code("PO", "_po_seq").alias("purchase_code"))
+        _purchase_line_codes(purchase_lines, purchase_orders), "purchase_order_details_id").select(
+        "item_stock_in_id", "purchase_code")
 
 
 def batch_codes(lots: DataFrame, batch_orders: DataFrame) -> DataFrame:
-    """item_stock_in_id -> 'BO-' code of the batch that produced the lot (null when none)."""
-    bo = batch_orders.select("batch_order_id", F.col("id_seq").alias("_bo_seq"))
-    return lots.select("item_stock_in_id", "batch_order_id").join(bo, "batch_order_id", "left").select(
-        "item_stock_in_id", document_code("BO", "_bo_seq").alias("batch_code")
-    )
+    """item_stock_in_id -> 'BO-' code of the batch that produced the lot, for lots that have one."""
+    return lots.select("item_stock_in_id", "batch_order_id").join(
+        _batch_order_codes(batch_orders), "batch_order_id").select("item_stock_in_id", "batch_code")
 
 
 def lot_origins(lots: DataFrame, purchase_lines: DataFrame, purchase_orders: DataFrame,
                 batch_orders: DataFrame) -> DataFrame:
+    """Every lot with the kind and code of what it came from; most lots lack one of the two keys."""
     origin = (
         F.when(F.col("purchase_order_details_id").isNotNull(), "purchase")
         .when(F.col("batch_order_id").isNotNull(), "batch")
         .otherwise("none")
     )
-    base = lots.select("item_stock_in_id", "inventory_id", origin.alias("origin"))
-    return (
-        base.join(purchase_codes(lots, purchase_lines, purchase_orders), "item_stock_in_id", "left")
-        .join(batch_codes(lots, batch_orders), "item_stock_in_id", "left")
-        .select("item_stock_in_id", "inventory_id", "origin", "purchase_code", "batch_code")
-    )
+    lots = lots.select("item_stock_in_id", "inventory_id", "purchase_order_details_id", "batch_order_id")
+    coded = join_known_keys(lots, _purchase_line_codes(purchase_lines, purchase_orders),
+                            "purchase_order_details_id", "item_stock_in_id")
+    coded = join_known_keys(coded, _batch_order_codes(batch_orders), "batch_order_id", "item_stock_in_id")
+    return coded.select("item_stock_in_id", "inventory_id", origin.alias("origin"), "purchase_code", "batch_code")

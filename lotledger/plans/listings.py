@@ -1,8 +1,9 @@
 """The listings and pickers of the ledger: searchable, day-filtered, nested documents.
 
 Each job takes a SparkSession and the table folder.  Search is a case-insensitive literal
-substring match; day bounds are whole UTC days, inclusive.  Listings return every matching
-row unless ``take`` is given, in which case headers are paged before anything is nested.
+substring match; day bounds are whole UTC days, inclusive.  Listings and pickers return every
+matching row unless ``take`` is given.  Then they return one page, newest first, with the
+number of all matching rows as ``count``; rows are paged before anything is nested.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import document_code
 from ..functions.dates import created_between
 from ..functions.text import contains_text, item_label
-from ..operators.filters import filter_all, filter_ids, filter_item_type, page_rows, search_by_parent
+from ..operators.filters import filter_all, filter_ids, filter_item_type, page_rows, search_by_parent, with_count
 from ..operators.nesting import attach_parent, nest_children
 from ..operators.skew import split_join
 from ..schema import TABLES
@@ -27,7 +28,12 @@ def _labels(items: DataFrame) -> DataFrame:
 
 
 def _page(df: DataFrame, page: int, take: int | None) -> DataFrame:
-    return df if take is None else page_rows(df, "id_seq", page, take)
+    """One page of the rows, with the count of all of them; every row, without a count, if ``take`` is None."""
+    return df if take is None else with_count(page_rows(df, "id_seq", page, take), df)
+
+
+def _count(take: int | None) -> list[str]:
+    return [] if take is None else ["count"]
 
 
 def list_suppliers(spark: SparkSession, location: str, search: str | None = None, start=None, end=None,
@@ -39,7 +45,7 @@ def list_suppliers(spark: SparkSession, location: str, search: str | None = None
     s = _page(s, page, take)
     return s.select(
         "supplier_id", "id_seq", document_code("SP", "id_seq").alias("custom_id"), "supplier_name",
-        "supplier_address", "contact_name", "contact_no", "contact_email", "created_at", "updated_at",
+        "supplier_address", "contact_name", "contact_no", "contact_email", "created_at", "updated_at", *_count(take),
     ).orderBy(F.col("id_seq").desc())
 
 
@@ -65,7 +71,7 @@ def list_purchase_orders(spark: SparkSession, location: str, search: str | None
     out = attach_parent(out, t["staff_users"], "order_by_user_id", USER_COLUMNS, "order_by", "user_id")
     return out.select(
         "purchase_order_id", document_code("PO", "id_seq").alias("custom_id"), "id_seq", "status", "supplier",
-        "purchase_order_details", "overall_purchase_cost", "order_by", "order_date", "created_at",
+        "purchase_order_details", "overall_purchase_cost", "order_by", "order_date", "created_at", *_count(take),
     )
 
 
@@ -89,7 +95,7 @@ def list_sales(spark: SparkSession, location: str, start=None, end=None, page: i
     return out.select(
         "sales_id", document_code("SA", "id_seq").alias("custom_id"), "id_seq", "status", "seller_name",
         "sales_date", "sales_type", "overall_sales_cost", "overall_sales_amount", "total_profit", "notes",
-        "created_by", "created_at", "sales_details",
+        "created_by", "created_at", "sales_details", *_count(take),
     )
 
 
@@ -115,58 +121,60 @@ def list_batch_orders(spark: SparkSession, location: str, search: str | None = N
         draws = draws.join(lines.select("batch_order_details_id"), "batch_order_details_id", "left_semi")
     lines = nest_children(lines, draws, "batch_order_details_id", DRAW_COLUMNS, "items_stock_out")
     lines = split_join(lines, labels, "inventory_id", "left")
+    product = labels.select("inventory_id", F.struct("complete_item_name").alias("product"))
     out = nest_children(
-        b, lines, "batch_order_id",
+        split_join(b, product, "inventory_id", "left"), lines, "batch_order_id",
         ["inventory_id", "quantity", "batch_order_details_id", "items_stock_out",
          F.struct("complete_item_name").alias("inventory")],
         "batch_order_details",
     )
-    product = labels.select(F.col("inventory_id").alias("_pid"), F.struct("complete_item_name").alias("product"))
-    out = out.join(product, out["inventory_id"] == product["_pid"], "left").drop("_pid")
     out = attach_parent(out, t["staff_users"], "order_by_user_id", USER_COLUMNS, "order_by", "user_id")
     return out.select(
         document_code("BO", "id_seq").alias("custom_id"), "id_seq", "status", "inventory_id", "product",
         "batch_order_details", "overall_batch_cost", "batch_order_id", "order_by", "actual_date",
         "actual_production_quantity", "actual_estimated_cost_per_bottle", "planned_date",
-        "planned_production_quantity", "planned_estimated_cost_per_bottle", "created_at",
+        "planned_production_quantity", "planned_estimated_cost_per_bottle", "created_at", *_count(take),
     )
 
 
 def supplier_options(spark: SparkSession, location: str, search: str | None = None, include=None,
-                     exclude=None) -> DataFrame:
+                     exclude=None, page: int = 1, take: int | None = None) -> DataFrame:
     """Value and label pairs of suppliers for pickers."""
     s = Ledger(spark, location)["suppliers"]
     s = filter_all(s, [contains_text(["supplier_name", "contact_name"], search)])
-    s = filter_ids(s, "supplier_id", include, exclude)
-    return s.select(F.col("supplier_id").alias("value"), F.col("supplier_name").alias("label"), "contact_no")
+    s = _page(filter_ids(s, "supplier_id", include, exclude), page, take)
+    return s.select(F.col("supplier_id").alias("value"), F.col("supplier_name").alias("label"), "contact_no",
+                    *_count(take))
 
 
 def item_options(spark: SparkSession, location: str, search: str | None = None, item_type: str | None = None,
-                 include=None, exclude=None) -> DataFrame:
+                 include=None, exclude=None, page: int = 1, take: int | None = None) -> DataFrame:
     """Value and label pairs of catalogue items, searchable by name, optionally of one type."""
     items = Ledger(spark, location)["catalog_items"]
     items = filter_item_type(filter_all(items, [contains_text(["item_name"], search)]), item_type)
-    items = filter_ids(items, "inventory_id", include, exclude)
-    return items.select(F.col("inventory_id").alias("value"), item_label().alias("label"))
+    items = _page(filter_ids(items, "inventory_id", include, exclude), page, take)
+    return items.select(F.col("inventory_id").alias("value"), item_label().alias("label"), *_count(take))
 
 
 def purchase_order_options(spark: SparkSession, location: str, search: str | None = None, include=None,
-                           exclude=None) -> DataFrame:
+                           exclude=None, page: int = 1, take: int | None = None) -> DataFrame:
     """Value and PO- code pairs of purchase orders, searchable by supplier."""
     t = Ledger(spark, location)
     po = search_by_parent(t["purchase_orders"], t["suppliers"], "supplier_id", ["supplier_name", "contact_name"],
                           search)
-    po = filter_ids(po, "purchase_order_id", include, exclude)
-    return po.select(F.col("purchase_order_id").alias("value"), document_code("PO", "id_seq").alias("label"))
+    po = _page(filter_ids(po, "purchase_order_id", include, exclude), page, take)
+    return po.select(F.col("purchase_order_id").alias("value"), document_code("PO", "id_seq").alias("label"),
+                     *_count(take))
 
 
 def batch_order_options(spark: SparkSession, location: str, search: str | None = None, include=None,
-                        exclude=None) -> DataFrame:
+                        exclude=None, page: int = 1, take: int | None = None) -> DataFrame:
     """Value and BO- code pairs of batches, searchable by product name."""
     t = Ledger(spark, location)
     b = search_by_parent(t["batch_orders"], t["catalog_items"], "inventory_id", ["item_name"], search)
-    b = filter_ids(b, "batch_order_id", include, exclude)
-    return b.select(F.col("batch_order_id").alias("value"), document_code("BO", "id_seq").alias("label"))
+    b = _page(filter_ids(b, "batch_order_id", include, exclude), page, take)
+    return b.select(F.col("batch_order_id").alias("value"), document_code("BO", "id_seq").alias("label"),
+                    *_count(take))
 
 
 def account_times(changes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from ..functions.money import as_double, dec, exact_sum, minus, times, total_tim
 from ..functions.text import contains_text
 from ..operators import stock as st
 from ..operators.filters import page_rows, with_count
-from ..operators.skew import split_join
+from ..operators.skew import join_known_keys, rows_with_keys, split_join
 from ..schema import KEYS, REFERENCES
 from ..sources.tables import Ledger
 
@@ -42,9 +42,10 @@ def matching_items(items: DataFrame, search: str | None = None, start=None, end=
 
 
 def valuation(items: DataFrame, lots: DataFrame, draws: DataFrame, restrict: bool = False) -> DataFrame:
-    """Items with in, out and remaining summaries.  ``restrict`` first limits lots to the given items."""
+    """Items with in, out and remaining summaries.  ``restrict`` first limits lots and draws to the given items."""
     if restrict:
-        lots = lots.join(items.select("inventory_id"), "inventory_id", "left_semi")
+        lots = rows_with_keys(lots, items, "inventory_id")
+        draws = rows_with_keys(draws, lots, "item_stock_in_id")
     exact = st.item_stock_exact(items, lots, draws)
     return st.stock_summaries(exact).select(*ITEM_COLUMNS, *SUMMARY_COLUMNS)
 
@@ -67,8 +68,7 @@ def stock_on_hand_page(spark: SparkSession, location: str, page: int = 1, take:
     t = Ledger(spark, location)
     items = matching_items(t["catalog_items"].select(*ITEM_COLUMNS), search, start, end)
     page_items = page_rows(items, "id_seq", page, take)
-    lots = t["stock_lots"].join(F.broadcast(page_items.select("inventory_id")), "inventory_id", "left_semi")
-    rows = valuation(page_items, lots, t["stock_draws"])
+    rows = valuation(page_items, t["stock_lots"], t["stock_draws"], restrict=True)
     out = with_count(rows, items).orderBy(F.col("id_seq").desc())
     return out.select("inventory_id", "id_seq", *SUMMARY_COLUMNS, "count")
 
@@ -237,9 +237,10 @@ def draw_item_mismatch(spark: SparkSession, location: str) -> DataFrame:
     lots = t["stock_lots"].select("item_stock_in_id", F.col("inventory_id").alias("lot_item"))
     bl = t["batch_lines"].select("batch_order_details_id", F.col("inventory_id").alias("_batch_item"))
     sl = t["sale_details"].select("sales_details_id", F.col("inventory_id").alias("_sale_item"))
-    j = split_join(draws, lots, "item_stock_in_id").join(bl, "batch_order_details_id", "left").join(
-        sl, "sales_details_id", "left"
-    )
+    # A draw serves a batch line or a sale line, so each of the two keys is missing from many draws.
+    j = split_join(draws, lots, "item_stock_in_id")
+    j = join_known_keys(j, bl, "batch_order_details_id", "item_stock_out_id")
+    j = join_known_keys(j, sl, "sales_details_id", "item_stock_out_id")
     line_item = F.coalesce(F.col("_batch_item"), F.col("_sale_item"))
     kind = F.when(F.col("_batch_item").isNotNull(), "batch").when(F.col("_sale_item").isNotNull(), "sale")
     return j.where(line_item.isNotNull() & (F.col("lot_item") != line_item)).select(
@@ -297,16 +298,12 @@ def stock_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 def _draw_cost_per_line(draws: DataFrame, lots: DataFrame, line_key: str) -> DataFrame:
     """Per line: exact cost of its draws at lot cost, and their count.
 
-    Draws are first summed per (line, lot), which collapses a hot lot before the join.
+    A hot lot serves very many lines, so its draws are costed by broadcast before they are summed.
     """
-    per = draws.where(F.col(line_key).isNotNull()).groupBy(line_key, "item_stock_in_id").agg(
-        exact_sum(dec("quantity")).alias("drawn"), F.count(F.lit(1)).alias("n")
-    )
-    costed = per.join(lots.select("item_stock_in_id", "cost"), "item_stock_in_id", "left")
+    served = draws.where(F.col(line_key).isNotNull()).select(line_key, "item_stock_in_id", "quantity")
+    costed = split_join(served, lots.select("item_stock_in_id", "cost"), "item_stock_in_id", "left")
     return costed.groupBy(line_key).agg(
-        exact_sum(total_times(F.col("drawn"), "cost")).alias("line_draw_cost"),
-        F.sum("n").alias("line_draws"),
-    )
+        exact_sum(times("quantity", "cost")).alias("line_draw_cost"), F.count(F.lit(1)).alias("line_draws"))
 
 
 def batch_input_cost(spark: SparkSession, location: str) -> DataFrame:
