@@ -8,8 +8,9 @@ vectors, and visits widen until the wanted share of these lies in visited leaves
 
 Vectors get one more component that makes them equally long; the largest inner product is
 then the smallest distance.  Equal vectors are one entry with its smallest ids, which are all
-that a result can hold, so a very common vector costs as much as any other.  Large leaves are
-searched in blocks by several tasks, and many queries in several parts.
+that a result can hold, so a very common vector costs as much as any other.  Neighbouring
+leaves are searched together in blocks, from which a query takes its best only once; large
+leaves fill several blocks, and many queries come in several parts.
 
 Results by case: vectors that are null, zero or of another length than most, that hold null or
 non-finite components, or have no id take no part; repeated rows count once; ties go to the
@@ -31,7 +32,7 @@ from .frames import stored
 SAMPLE = 20_000  # vectors that the tree is fitted on, at most
 LEAF = 400  # vectors in a leaf, about, while the sample is large enough for so many leaves
 BRANCHES = 8
-BLOCK = 4000  # vectors of a leaf that one task searches at a time
+BLOCK = 8000  # vectors that one task searches at a time, about
 VISITORS = 20_000  # queries that one task puts to a block, at most
 TRIALS = 200  # queries that calibrate the number of visits, at most
 
@@ -109,17 +110,43 @@ def matrix(column) -> np.ndarray:
     return np.array(column.tolist(), np.float64) if len(column) else np.zeros((0, 1))
 
 
-def best(queries: np.ndarray, vectors: np.ndarray, ids: list, most: int) -> Iterator[tuple[int, list[tuple[float, int, int]]]]:
-    """For each query: its ``most`` best (-inner product, id, row), where a row has several ids."""
+def best(queries: np.ndarray, leaves: list, vectors: np.ndarray, rows_of: dict[int, np.ndarray], ids: list,
+         most: int) -> Iterator[tuple[int, list[tuple[float, int, int]]]]:
+    """For each query: the ``most`` best (-inner product, id, row) in its leaves, where a row has several ids."""
+    # A few more than asked for, since the products are then taken again, each in the same way.
+    spare = most + 5
     for first in range(0, len(queries), 256):
-        part = queries[first:first + 256]
-        rough = part @ vectors.T
-        # A few more than asked for, since the products are then taken again, each in the same way.
-        take = min(most + 5, len(vectors))
-        top = np.argpartition(-rough, take - 1, axis=1)[:, :take]
-        exact = (part[:, None, :] * vectors[top]).sum(2)
-        for i in range(len(part)):
-            yield first + i, heapq.nsmallest(most, ((-s, x, r) for s, r in zip(exact[i].tolist(), top[i].tolist()) for x in ids[r]))
+        part, asked = queries[first:first + 256], leaves[first:first + 256]
+        owner, leaf = np.repeat(np.arange(len(part)), [len(x) for x in asked]), np.concatenate(asked)
+        near = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        for one in np.unique(leaf).tolist():
+            who, rows = owner[leaf == one], rows_of.get(one, np.zeros(0, int))
+            if len(rows):
+                rough = part[who] @ vectors[rows].T
+                take = min(spare, len(rows))
+                top = np.argpartition(-rough, take - 1, axis=1)[:, :take]
+                near.append((np.repeat(who, take), rows[top].ravel(), np.take_along_axis(rough, top, 1).ravel()))
+        who, row, rough = (np.concatenate(x) for x in zip(*near))
+        order = np.lexsort((-rough, who))
+        who, row = who[order], row[order]
+        kept = np.arange(len(who)) - np.searchsorted(who, who) < spare
+        who, row = who[kept], row[kept]
+        exact, bounds = (part[who] * vectors[row]).sum(1).tolist(), np.searchsorted(who, np.arange(len(part) + 1)).tolist()
+        row = row.tolist()
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            yield first + i, heapq.nsmallest(most, ((-s, x, r) for s, r in zip(exact[a:b], row[a:b]) for x in ids[r]))
+
+
+def deal_leaves(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """The first block of each leaf and how many it fills; leaves that follow each other share a block while there is room."""
+    out, block, room = {}, -1, 0
+    for leaf, n in sorted(sizes.items()):
+        fills = max(-(-n // BLOCK), 1)
+        if fills > 1 or n > room:
+            block, room = block + 1, BLOCK
+        out[leaf] = (block, fills)
+        block, room = block + fills - 1, room - n
+    return out
 
 
 def _usable(rows: DataFrame, is_query: Column, id_column: str, vector: str) -> DataFrame:
@@ -160,7 +187,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, recall: float = 0.97
         for batch in batches:
             vectors = matrix(batch["v"])
             leaf = shared.value.leaf_of(vectors)
-            found = [(q, -s, leaf[r]) for q, top in best(trials, vectors, batch["ids"].tolist(), k) for s, _, r in top]
+            found = [(q, -s, leaf[r]) for q, top in best(trials, [[0]] * len(trials), vectors, {0: np.arange(len(vectors))}, batch["ids"].tolist(), k)
+                     for s, _, r in top]
             yield pd.DataFrame(found, columns=["query", "score", "leaf"])
 
     if not len(trials):
@@ -176,28 +204,35 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, recall: float = 0.97
             yield batch.assign(leaf=shared.value.leaf_of(matrix(batch["v"])))
 
     placed = stored(entries.mapInPandas(place, "k long, v array<double>, ids array<long>, leaf long"))
-    blocks = {r["leaf"]: -(-r["count"] // BLOCK) for r in placed.groupBy("leaf").count().collect()}  # one row a leaf
-    block_counts = rows.sparkSession.createDataFrame(list(blocks.items()), "leaf long, blocks long")
+    blocks = deal_leaves({r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()})  # one row a leaf
+    block_of = rows.sparkSession.createDataFrame([(leaf, *x) for leaf, x in blocks.items()], "leaf long, first long, fills long")
     parts = -(-asked.count() // VISITORS)
-    dealt = placed.join(F.broadcast(block_counts), "leaf").select(
-        "leaf", F.pmod("k", "blocks").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "v", "ids")
+    dealt = placed.join(F.broadcast(block_of), "leaf").select(
+        "leaf", (F.col("first") + F.pmod("k", "fills")).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "v", "ids")
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A query is copied to each of its leaves, so few are handed on at a time.
+        # A query is copied to each block that holds leaves of its, so few are handed on at a time.
         for batch in (b.iloc[i:i + 100] for b in batches for i in range(0, len(b), 100)):
-            to = [[(leaf, b) for leaf in shared.value.visits(q, visits) for b in range(blocks.get(leaf, 0))] for q in matrix(batch["v"])]
+            to: list[dict[int, list[int]]] = [{} for _ in range(len(batch))]
+            for q, leaves in zip(matrix(batch["v"]), to):
+                for leaf in shared.value.visits(q, visits):
+                    first, fills = blocks.get(leaf, (0, 0))
+                    for b in range(first, first + fills):
+                        leaves.setdefault(b, []).append(leaf)
             out = batch.loc[batch.index.repeat([len(t) for t in to])].reset_index(drop=True)
-            yield out.assign(leaf=[leaf for t in to for leaf, _ in t], block=[b for t in to for _, b in t], part=out["k"] % parts)
+            yield out.assign(block=[b for t in to for b in t], leaves=[x for t in to for x in t.values()], part=out["k"] % parts)
 
     def search(visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(visitors) or not len(block):
             return pd.DataFrame({"k": [], "id": [], "score": []}).astype({"k": "int64", "id": "int64"})
         keys = visitors["k"].tolist()
-        found = [(keys[q], x, -s) for q, top in best(matrix(visitors["v"]), matrix(block["v"]), block["ids"].tolist(), k + 1) for s, x, _ in top]
-        return pd.DataFrame(found, columns=["k", "id", "score"])
+        near = best(matrix(visitors["v"]), visitors["leaves"].tolist(), matrix(block["v"]), block.groupby("leaf").indices,
+                    block["ids"].tolist(), k + 1)
+        return pd.DataFrame([(keys[q], x, -s) for q, top in near for s, x, _ in top], columns=["k", "id", "score"]).astype(
+            {"k": "int64", "id": "int64", "score": "float64"})
 
-    found = asked.mapInPandas(visit, "k long, v array<double>, leaf long, block long, part int").groupBy("leaf", "block", "part").cogroup(
-        dealt.groupBy("leaf", "block", "part")).applyInPandas(search, "k long, id long, score double")
+    found = asked.mapInPandas(visit, "k long, v array<double>, block long, leaves array<long>, part int").groupBy("block", "part").cogroup(
+        dealt.groupBy("block", "part")).applyInPandas(search, "k long, id long, score double")
     results = stored(_smallest(found, "k", [F.desc("score"), F.col("id")], k + 1).groupBy("k").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "id"))).alias("near")))
     own = F.slice(F.filter("near", lambda x: x["id"] != F.col("query_id")), 1, k)

@@ -49,7 +49,14 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mixture(spark.createDataFrame([], TEXT + ", source string")).count() == 0
 
 
-def test_nearest_is_exact_where_all_leaves_are_few(spark):
+def test_leaves_share_or_fill_blocks(monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 100)
+    assert nearest.deal_leaves({0: 60, 1: 40, 2: 1, 3: 250, 4: 30}) == {0: (0, 1), 1: (0, 1), 2: (1, 1), 3: (2, 3), 4: (5, 1)}
+
+
+@pytest.mark.parametrize("block", [nearest.BLOCK, 20])
+def test_nearest_is_exact_where_all_leaves_are_few(spark, monkeypatch, block):
+    monkeypatch.setattr(nearest, "BLOCK", block)
     rnd = np.random.default_rng(3)
     vectors = rnd.normal(size=(300, 5)).round(3).tolist()
     rows = list(enumerate(vectors)) + [(300 + i, vectors[0]) for i in range(30)] + [
