@@ -8,8 +8,9 @@ is as rare as its rarest word, and ties go by hash.  Two sets that link must sha
 among the first few of each, so only those are joined on.  Then, for each pair once:
 
 * length filter: one set is not too small for the other;
-* positional filter: without the n-grams that no other set has, and with those after the last
-  shared one, the overlap can still be reached;
+* positional filter: with the n-grams after the last shared one, the overlap can still be reached.
+  Of the set whose first few end earlier in the order, those that no other set has among its
+  first few don't count; of the other set, all do, since its partner may have them further on;
 * suffix filter: both sets are cut at the same fixed hashes, and the parts' sizes bound the overlap;
 * verification on the whole texts.
 
@@ -109,33 +110,36 @@ class Shingles:
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: doc_id, _k, set (hash; null if empty), n, prefix (rarest first), parts (sizes)."""
+    """One row per document: doc_id, _k, set (hash; null if empty), n, prefix (rarest first), end (its last place in the order), parts (sizes)."""
     counts = stored(word_counts(docs))
     total = counts.agg(F.sum("n")).first()[0] or 0
     frequent = counts.where(F.col("n") > total * FREQUENT_SHARE).toPandas()  # at most 1 / FREQUENT_SHARE rows
     known = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
-    table = docs.sparkSession.sparkContext.broadcast((known[order], frequent["n"].to_numpy(np.int64)[order]))
+    # Counts only set an order, so their ranks do, which fit 20 bits.
+    rank = np.unique(frequent["n"].to_numpy(np.int64), return_inverse=True)[1] + 1
+    table = docs.sparkSession.sparkContext.broadcast((known[order], rank[order]))
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(width, table.value)
         for batch in batches:
-            sets, sizes, prefixes, parts = [], [], [], []
+            sets, sizes, prefixes, ends, parts = [], [], [], [], []
             for unique, rarity in shingles(batch.column("text")):
                 n = len(unique)
                 sizes.append(n)
                 sets.append(int(mix(mix(unique).sum(keepdims=True)).view(np.int64)[0]) if n else None)
                 first = np.lexsort((unique, rarity))[:n + (n * percent) // -100 + 1 if n else 0]
                 prefixes.append(unique[first].view(np.int64))
+                ends.append(int(rarity[first[-1]]) << 43 | int(unique[first[-1]]) >> 21 if n else None)
                 parts.append(np.bincount((unique >> np.uint64(59)).astype(np.int64), minlength=PARTS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("_k"), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))],
-                ["doc_id", "_k", "set", "n", "prefix", "parts"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(ends, pa.int64()), pa.array(parts, pa.list_(pa.int32()))],
+                ["doc_id", "_k", "set", "n", "prefix", "end", "parts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_k"), "text").mapInArrow(
-        signatures, f"doc_id {kind}, _k long, set long, n long, prefix array<long>, parts array<int>")
+        signatures, f"doc_id {kind}, _k long, set long, n long, prefix array<long>, end long, parts array<int>")
 
 
 def _enough(shared: Column, a: str, b: str, percent: int) -> Column:
@@ -197,26 +201,28 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     signed = stored(shingle_sets(docs, width, percent))
     sets = stored(signed.where("n > 0").groupBy("set").agg(
-        F.min("_k").alias("_k"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts")))
-    entries = sets.select("set", "n", F.size("prefix").alias("first"), F.posexplode("prefix").alias("pos", "gram"))
+        F.min("_k").alias("_k"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("end").alias("end"),
+        F.first("parts").alias("parts")))
+    entries = sets.select("set", "n", "end", F.size("prefix").alias("first"), F.posexplode("prefix").alias("pos", "gram"))
     common = stored(entries.groupBy("gram").agg(F.count(F.lit(1)).alias("many")).where("many > 1").select("gram"))
     entries = stored(entries.join(common, "gram"))
-    # N-grams of no other set can't be shared, which bounds a set's overlap with any other.
+    # N-grams of no other prefix can't be shared with a set whose prefix ends later, which bounds the overlap with it.
     usable = entries.groupBy("set", "n", "first").agg(F.count(F.lit(1)).alias("common")).select(
-        "set", "n", (F.col("n") - F.col("first") + F.col("common")).alias("usable")).where(F.col("usable") * 100 >= percent * F.col("n"))
+        "set", "n", (F.col("n") - F.col("first") + F.col("common")).alias("usable"))
     # Of the n-grams before one in the order: how many other sets have, and which of 64 bits their hashes set.
     ahead = Window.partitionBy("set").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     entries = stored(entries.join(stored(usable.drop("n")), "set").select(
-        "gram", "set", "n", "usable", F.count(F.lit(1)).over(ahead).alias("rank"),
+        "gram", "set", "n", "usable", "end", "pos", F.count(F.lit(1)).over(ahead).alias("rank"),
         F.coalesce(F.bit_or(F.expr("shiftleft(1L, cast(pmod(gram, 64) as int))")).over(ahead), F.lit(0)).cast("long").alias("bits")))
 
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         return rows.select("gram", *more, F.col("set").alias(name), *[
-            F.col(c).alias(f"{name}_{c}") for c in ("n", "usable", "rank", "bits")])
+            F.col(c).alias(f"{name}_{c}") for c in ("n", "usable", "end", "pos", "rank", "bits")])
 
     def possible(pairs: DataFrame) -> DataFrame:
         """Length and first positional filter, for one shared n-gram of a pair.  a_rest and b_rest count what may be shared after it."""
-        pairs = pairs.withColumns({f"{x}_rest": F.col(f"{x}_usable") - F.col(f"{x}_rank") - 1 for x in "ab"})
+        pairs = pairs.withColumns({f"{x}_rest": F.when(F.col(f"{x}_end") < F.col(f"{y}_end"), F.col(f"{x}_usable") - F.col(f"{x}_rank"))
+                                   .otherwise(F.col(f"{x}_n") - F.col(f"{x}_pos")) - 1 for x, y in ("ab", "ba")})
         # Each bit that only one side has is an n-gram that the other lacks.
         before = F.least(*[F.col(f"{x}_rank") - F.bit_count(F.col(f"{x}_bits").bitwiseAND(F.bitwise_not(f"{y}_bits")))
                            for x, y in ("ab", "ba")])
@@ -224,7 +230,7 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
                            & _enough(before + 1 + F.least("a_rest", "b_rest"), "a_n", "b_n", percent))
 
     # The hub of an n-gram is the set with the fewest n-grams of its own, which is likely in the middle of its copies.
-    hubs = stored(entries.groupBy("gram").agg(F.min(F.struct((F.col("n") - F.col("usable")).alias("own"), "set", "n", "usable", "rank", "bits"))
+    hubs = stored(entries.groupBy("gram").agg(F.min(F.struct((F.col("n") - F.col("usable")).alias("own"), "set", "n", "usable", "end", "pos", "rank", "bits"))
                                               .alias("hub")).select("gram", "hub.*"))
     to_hub = side(hubs, "a").join(side(entries, "b"), "gram").where("a != b")
     near_hub = _ordered(possible(to_hub)).select("a", "b", "a_n", "b_n").distinct()

@@ -45,6 +45,18 @@ def test_same_groups_as_all_pairs(spark, seed, width, percent):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()), key=str) == all_pairs(rows, width, percent)
 
 
+def test_copy_with_rare_words_added(spark):
+    """Made-up texts: one, and a copy followed by words that are rarer than all of its own."""
+    text = [f"word{i}" for i in range(100)]
+    rows = [(1, " ".join(text)), (2, " ".join(text + [f"rare{i}" for i in range(12)]))]
+    # Other texts make the shared words frequent, but link with neither.
+    rows += [(3 + i, " ".join([word] * 3)) for i, word in enumerate(text)]
+    expected = all_pairs(rows, 4, 85)
+    assert (2, 109, 1) in expected
+    got = linked_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()), key=str) == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One two"), (5, "one TWO"), (6, "one two three"), (None, "one two"),
             (7, "É b c d e f"), (7, "é b c d e f"), (8, "a b c d e f g"), (8, "a b c d e f g"), (9, "x " * 50_000), (10, "X " * 9)]
