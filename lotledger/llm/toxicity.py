@@ -1,16 +1,14 @@
 """Toxicity of documents by the labelled examples that resemble them most.
 
-Terms whose presence depends on the label in a sample of labelled documents span the
-vectors; their weights are TF-IDF, with document frequencies over all documents.  The
-examples lie in blocks of an inverted index that keeps, for each term, the largest weight in
-each block.  A document's terms bound its cosine with a whole block.  The blocks with the
-highest bounds are visited first, then all others that can still hold a nearer example: the
-nearest are exact.
-They vote with their cosine, and the vote is calibrated on the examples themselves, each
-judged by the others.
-
-Results by case: null and empty texts, and texts without any of the terms, get the share of
-label 1 among such examples, and no evidence; long texts count whole; repeated rows get equal
+All terms of a text count.  Their weights are TF-IDF, with document frequencies over all
+documents, times a factor that grows with how much a term's presence depends on the label
+among the examples.  An index of all terms of the examples gives the exact cosine of a text
+with every example.  The nearest vote with their squared cosine, and the vote is calibrated
+on the examples themselves, each judged by the others.
+
+Results by case: null and empty texts, and texts that share no term with any example, get the
+share of label 1 among examples that share none with another, and no evidence; a term of no example counts in a
+text's length, as one that a single document has; long texts count whole; repeated rows get equal
 scores; without examples of both labels all scores are 0.5; an empty table gives an empty table.
 """
 
@@ -20,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,22 +26,28 @@ from .learning import Calibration, labelled_sample
 from .text_arrays import terms, text_slices
 
 EXAMPLES = 5000  # of each label, at most
-TERMS = 2000  # at most; with the examples, this bounds the index to 80 MB
 NEIGHBOURS = 25
-BLOCK = 32
-FIRST_BLOCKS = 16
-#: Chi-square a term must reach; chance alone gives it to one in several million.
-LEAST_DEPENDENCE = 28.0
+#: Chi-square at which a term's weight doubles.
+DEPENDENCE = 10.0
+#: Texts compared with all examples at a time.
+BATCH = 128
+#: Share of the examples from which on a term has a row of its own in the index.
+FREQUENT = 0.05
 
 
-def _term_frequencies(texts: pa.Array, known: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For runs of rows: the first row, then row, term number and count, sorted by row."""
+def _term_frequencies(texts: pa.Array, known: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of rows: the first row; row, term number and count, sorted by row; and each row's squared length in unknown terms."""
     for first, offsets, data in text_slices(texts):
         row, term = terms(data, offsets)
         at = np.minimum(np.searchsorted(known, term), len(known) - 1)
         found = known[at] == term
         cell, count = np.unique(row[found] * len(known) + at[found], return_counts=True)
-        yield first, cell // len(known), cell % len(known), count
+        row, term = row[~found], term[~found]
+        order = np.lexsort((term, row))
+        row, term = row[order], term[order]
+        new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (term[1:] != term[:-1]))[:len(row)])
+        unknown = np.bincount(row[new], (1 + np.log(np.diff(np.append(new, len(row)))))**2, len(offsets) - 1)
+        yield first, cell // len(known), cell % len(known), count, unknown
 
 
 def _nearest_of(places: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,54 +60,53 @@ def _nearest_of(places: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np
 
 
 class Index:
-    """Labelled examples in blocks, with the largest weight of each term in each block."""
+    """Labelled examples by the terms they hold: rows of a matrix for terms that many hold, lists of postings for all others."""
 
     def __init__(self, row: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray, label: np.ndarray, ids: list):
         self.idf = idf
-        weight = (1 + np.log(count)) * idf[term]
-        weight = weight / np.sqrt(np.bincount(row, weight**2, len(label)))[row]
-        # Examples with the same heaviest term share blocks, which keeps the bounds tight.
-        heaviest = np.full(len(label), -1)
-        by_weight = np.argsort(weight, kind="stable")
-        heaviest[row[by_weight]] = term[by_weight]
-        order = np.lexsort((np.arange(len(label)), heaviest))
-        order = order[heaviest[order] >= 0]
-        place = np.full(len(label), -1)
-        place[order] = np.arange(len(order))
-        self.example, self.label = order, label[order].astype(float)
-        self.ids = [ids[i] for i in order]
-        self.blocks = -(-len(order) // BLOCK)
-        # The postings of a term: its weight in every example, block after block.
-        self.postings = np.zeros((len(idf), self.blocks, BLOCK), np.float32)
-        self.postings[term, place[row] // BLOCK, place[row] % BLOCK] = weight
-        self.most = self.postings.max(2) * np.float32(1 + 1e-5)  # above what rounding can add to a cosine
+        weight = ((1 + np.log(count)) * idf[term]).astype(np.float32)
+        weight /= np.sqrt(np.bincount(row, weight**2, len(label))).astype(np.float32)[row]
+        self.example = np.unique(row)
+        self.label = label[self.example].astype(float)
+        self.ids = [ids[i] for i in self.example]
+        place = np.searchsorted(self.example, row)
+        holders = np.bincount(term, minlength=len(idf))
+        often = np.flatnonzero(holders > FREQUENT * len(self.example))
+        self.line = np.full(len(idf), -1)
+        self.line[often] = np.arange(len(often))
+        dense = self.line[term] >= 0
+        self.frequent = np.zeros((len(often), len(self.example)), np.float32)
+        self.frequent[self.line[term[dense]], place[dense]] = weight[dense]
+        order = np.flatnonzero(~dense)
+        order = order[np.argsort(term[order], kind="stable")]
+        self.place, self.weight = place[order].astype(np.int32), weight[order]
+        self.start = np.searchsorted(term[order], np.arange(len(idf) + 1))
+
+    def cosines(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, unknown: np.ndarray) -> np.ndarray:
+        """Cosines of texts (numbered from 0) with all examples; ``unknown`` is the squared length of each in terms of no example."""
+        n, examples = len(unknown), len(self.example)
+        weight = (1 + np.log(count)) * self.idf[term]
+        weight = (weight / np.sqrt(np.bincount(text, weight**2, n) + unknown)[text]).astype(np.float32)
+        dense = self.line[term] >= 0
+        lines = np.zeros((n, len(self.frequent)), np.float32)
+        lines[text[dense], self.line[term[dense]]] = weight[dense]
+        text, term, weight = text[~dense], term[~dense], weight[~dense]
+        size = self.start[term + 1] - self.start[term]
+        at = np.arange(size.sum()) + np.repeat(self.start[term] - np.cumsum(size) + size, size)
+        rare = np.bincount(np.repeat(text * examples, size) + self.place[at], np.repeat(weight, size) * self.weight[at], n * examples)
+        return lines @ self.frequent + rare.reshape(n, examples).astype(np.float32)
 
     def nearest(self, term: np.ndarray, count: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, nearest first; ``without`` is an example to leave out."""
-        weight = (1 + np.log(count)) * self.idf[term]
-        weight = (weight / np.sqrt((weight**2).sum())).astype(np.float32)
-        bound = weight @ self.most[term]
-        first = np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]
-        places, cosines = self._visit(first, term, weight, without, 0.0)
-        # The nearest of the first blocks set what any other block must be able to reach.
-        kth = cosines[-1] if len(cosines) == NEIGHBOURS else 0.0
-        bound[first] = 0
-        more = self._visit(np.flatnonzero(bound > kth), term, weight, without, kth)
-        return _nearest_of(np.concatenate([places, more[0]]), np.concatenate([cosines, more[1]]))
-
-    def _visit(self, blocks: np.ndarray, term: np.ndarray, weight: np.ndarray, without: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples within the blocks, of those with a cosine above ``least``."""
-        if not len(blocks):
-            return np.zeros(0, int), np.zeros(0, np.float32)
-        if 3 * len(blocks) > self.blocks:  # whole postings are read faster than many parts of them
-            found = weight @ self.postings[term].reshape(len(term), -1)
-            found = found.reshape(self.blocks, BLOCK)[blocks].ravel()
-        else:
-            found = weight @ self.postings[term[:, None], blocks].reshape(len(term), -1)
-        at = np.flatnonzero(found > least)
-        places = blocks[at // BLOCK] * BLOCK + at % BLOCK
-        other = places != without
-        return _nearest_of(places[other], found[at[other]])
+        """Places and cosines of the examples nearest to one text, nearest first; ``without`` is an example to leave out."""
+        found = self.cosines(np.zeros(len(term), int), term, count, np.zeros(1))[0]
+        return self.nearest_of(found, without)
+
+    @staticmethod
+    def nearest_of(found: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the nearest examples, given the cosines of all."""
+        places = np.flatnonzero(found > 0)
+        places = places[places != without]
+        return _nearest_of(places, found[places])
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         """Share of label 1 among the neighbours, each counting with its squared cosine; -1 without any."""
@@ -110,33 +114,49 @@ class Index:
         return float((weight * self.label[places]).sum() / weight.sum()) if len(places) else -1.0
 
 
-def _choose_terms(sample: DataFrame) -> tuple[np.ndarray, int]:
-    """Hashes of the terms that depend most on the label, sorted, and the number of examples."""
+def _example_terms(sample: DataFrame) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids and labels of the examples, and the example, hash and count of each of their terms."""
 
-    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            label = batch.column("label").to_numpy(zero_copy_only=False)
-            for first, offsets, data in text_slices(batch.column("text")):
+            found, counts = [], []
+            for _, offsets, data in text_slices(batch.column("text")):
                 row, term = terms(data, offsets)
-                order = np.lexsort((term, row))
-                row, term = row[order], term[order]
-                new = np.append(True, (row[1:] != row[:-1]) | (term[1:] != term[:-1]))[:len(row)]
-                toxic = label[first + row[new]]
-                unique, which = np.unique(term[new], return_inverse=True)
-                n = np.bincount(which, minlength=len(unique))
-                yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(n),
-                                                  pa.array(np.bincount(which, toxic, len(unique)).astype(np.int64))], ["term", "n", "one"])
-
-    total, ones = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not 0 < ones < total:
-        return np.zeros(0, np.uint64), total
-    counts = sample.select("text", "label").mapInArrow(present, "term long, n long, one long").groupBy("term").agg(
-        F.sum("n").cast("double").alias("n"), F.sum("one").cast("double").alias("one"))
-    expected = F.col("n") * ones / total
-    spread = expected * (1 - ones / total) * F.greatest(1 - F.col("n") / total, F.lit(1.0 / total))
-    chosen = counts.where("n >= 5").withColumn("chi", (F.col("one") - expected) ** 2 / spread).where(
-        F.col("chi") > LEAST_DEPENDENCE).orderBy(F.desc("chi"), "term").limit(TERMS).select("term").toPandas()
-    return np.sort(chosen["term"].to_numpy(np.int64).view(np.uint64)), total
+                bounds = np.searchsorted(row, np.arange(len(offsets)))
+                for a, b in zip(bounds, bounds[1:]):
+                    unique, n = np.unique(term[a:b], return_counts=True)
+                    found.append(unique.view(np.int64))
+                    counts.append(n.astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("label"), pa.array(found, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))],
+                ["doc_id", "label", "terms", "counts"])
+
+    kind = sample.schema["doc_id"].dataType.simpleString()
+    rows = sample.select("doc_id", "label", "text").mapInArrow(
+        count, f"doc_id {kind}, label int, terms array<long>, counts array<int>").toArrow()
+    # Arrow's flat arrays are used as they are, since millions of terms come together here.
+    rows = rows.take(pc.sort_indices(rows["doc_id"])).combine_chunks()
+    if not len(rows):
+        return [], np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, int)
+    ids, first, example = np.unique(rows["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    label = rows["label"].to_numpy()[first]
+    example = np.repeat(example.astype(np.int32), pc.list_value_length(rows["terms"]).to_numpy())
+    term, n = (pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "counts"))
+    term = term.view(np.uint64)
+    if len(ids) < len(rows):
+        # An id with several rows counts each term as often as the row that has it most.
+        order = np.lexsort((-n, term, example))
+        example, term, n = example[order], term[order], n[order]
+        new = np.append(True, (example[1:] != example[:-1]) | (term[1:] != term[:-1]))[:len(term)]
+        example, term, n = example[new], term[new], n[new]
+    return ids.tolist(), label, example, term, n
+
+
+def label_factor(row: np.ndarray, term: np.ndarray, label: np.ndarray, terms: int) -> np.ndarray:
+    """For each term, 1 or more: how much its presence depends on the label, by its chi-square."""
+    n, one = np.bincount(term, minlength=terms), np.bincount(term, label[row], terms)
+    share = label.mean()
+    return 1 + (one - n * share)**2 / (n * share * (1 - share) * np.maximum(1 - n / len(label), 1 / len(label))) / DEPENDENCE
 
 
 def _document_frequencies(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
@@ -146,12 +166,14 @@ def _document_frequencies(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarra
         n, rows = np.zeros(len(known), np.int64), 0
         for batch in batches:
             rows += batch.num_rows
-            for _, _, term, _ in _term_frequencies(batch.column("text"), known):
+            for _, _, term, _, _ in _term_frequencies(batch.column("text"), known):
                 n += np.bincount(term, minlength=len(known))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(known))), pa.array(np.append(rows, n))], ["term", "n"])
+        found = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, found)), pa.array(np.append(rows, n[found]))], ["term", "n"])
 
-    n = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    n = n.sort_values("term")["n"].to_numpy()
+    found = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(len(known) + 1, np.int64)
+    n[found["term"].to_numpy() + 1] = found["n"].to_numpy()
     return n[1:], int(n[0])
 
 
@@ -160,35 +182,25 @@ class Model:
 
     def __init__(self, docs: DataFrame, labels: DataFrame, label: str, per_class: int = EXAMPLES):
         sample, weights = labelled_sample(docs, labels, label, per_class)
-        self.terms, self.examples = _choose_terms(sample)
-        if not len(self.terms):
-            self.no_evidence = 0.5
+        ids, label_of, row, term, count = _example_terms(sample)
+        self.terms = np.unique(term)
+        term = np.searchsorted(self.terms, term).astype(np.int32)
+        if len(np.unique(label_of)) < 2 or not len(self.terms):
+            self.terms, self.no_evidence = self.terms[:0], 0.5
             return
         frequency, total = _document_frequencies(docs, self.terms)
-        known = self.terms
-
-        def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first, row, term, count in _term_frequencies(batch.column("text"), known):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(first + row)), batch.column("label").take(pa.array(first + row)),
-                         pa.array(term), pa.array(count)], ["doc_id", "label", "term", "count"])
-
-        kind = docs.schema["doc_id"].dataType.simpleString()
-        cells = sample.select("doc_id", "label", "text").mapInArrow(
-            vectors, f"doc_id {kind}, label int, term long, count long").groupBy("doc_id", "term").agg(
-            F.max("label").alias("label"), F.max("count").alias("count")).orderBy("doc_id", "term").toPandas()
-        ids, first, row = np.unique(cells["doc_id"].to_numpy(), return_index=True, return_inverse=True)
-        label_of, term, count = cells["label"].to_numpy()[first], cells["term"].to_numpy(), cells["count"].to_numpy()
         idf = np.log((1 + total) / (1 + frequency)) + 0.1
-        self.index = Index(row, term, count, idf, label_of, ids.tolist())
-        bounds = np.searchsorted(row, np.arange(len(ids) + 1))
-        votes = np.array([self.index.vote(*self.index.nearest(term[bounds[e]:bounds[e + 1]], count[bounds[e]:bounds[e + 1]], place))
-                          for place, e in enumerate(self.index.example)])
-        weight = np.where(self.index.label > 0, weights[1], weights[0])
-        self.calibration = Calibration(votes, self.index.label, weight)
-        ones = sample.agg(F.sum("label")).first()[0]
-        silent = [(self.examples - ones) - int((label_of == 0).sum()), ones - int((label_of == 1).sum())]
+        self.unknown = (np.log((1 + total) / 2) + 0.1)**2
+        self.index = Index(row, term, count, idf * label_factor(row, term, label_of, len(idf)), label_of, ids)
+        votes = []
+        for first in range(0, len(self.index.example), BATCH):
+            batch = self.index.example[first:first + BATCH]
+            a, b = np.searchsorted(row, [batch[0], batch[-1] + 1])
+            found = self.index.cosines(np.searchsorted(batch, row[a:b]), term[a:b], count[a:b], np.zeros(len(batch)))
+            votes += [self.index.vote(*self.index.nearest_of(x, first + i)) for i, x in enumerate(found)]
+        votes, weight = np.array(votes), np.where(self.index.label > 0, weights[1], weights[0])
+        self.calibration = Calibration(votes[votes >= 0], self.index.label[votes >= 0], weight[votes >= 0])
+        silent = np.bincount(label_of, minlength=2) - np.bincount(self.index.label[votes >= 0].astype(int), minlength=2)
         self.no_evidence = (silent[1] * weights[1] + 0.5) / (silent[1] * weights[1] + silent[0] * weights[0] + 1)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list]:
@@ -196,16 +208,16 @@ class Model:
         scores, evidence = np.full(len(texts), self.no_evidence), [[] for _ in range(len(texts))]
         if not len(self.terms):
             return scores, evidence
-        for first, row, term, count in _term_frequencies(texts, self.terms):
-            start = np.flatnonzero(np.append(True, row[1:] != row[:-1])[:len(row)])
-            for a, b in zip(start.tolist(), [*start[1:].tolist(), len(row)]):
-                places, cosines = self.index.nearest(term[a:b], count[a:b])
-                at = first + int(row[a])
-                scores[at] = self.index.vote(places, cosines)
-                evidence[at] = [{"doc_id": self.index.ids[p], "label": int(self.index.label[p]), "cosine": c}
-                                for p, c in zip(places[:3].tolist(), cosines[:3].tolist())]
-            found = first + row[start]
-            scores[found] = np.where(scores[found] < 0, self.no_evidence, self.calibration(scores[found]))
+        for first, row, term, count, unknown in _term_frequencies(texts, self.terms):
+            for start in range(0, len(unknown), BATCH):
+                a, b = np.searchsorted(row, [start, start + BATCH])
+                found = self.index.cosines(row[a:b] - start, term[a:b], count[a:b], self.unknown * unknown[start:start + BATCH])
+                for at, cosines in enumerate(found, first + start):
+                    places, cosines = self.index.nearest_of(cosines)
+                    if len(places):
+                        scores[at] = self.calibration(self.index.vote(places, cosines))
+                        evidence[at] = [{"doc_id": self.index.ids[p], "label": int(self.index.label[p]), "cosine": c}
+                                        for p, c in zip(places[:3].tolist(), cosines[:3].tolist())]
         return scores, evidence
 
 

@@ -91,6 +91,16 @@ def test_classifiers_tell_held_out_rows_apart(spark):
     assert all((good[i] > 0.5) == bool(q) and (harm[i] > 0.5) == bool(t) for i, q, t in labels[300:])
 
 
+def test_few_examples_and_rare_words_give_evidence(spark):
+    """Made-up texts; no word is in more than two examples."""
+    rows = [(1, "rotten fish"), (2, "rotten eggs"), (3, "green hills"), (4, "green fields"), (5, "eggs unheard"), (6, "fields"), (7, "other")]
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.toxicity(spark.createDataFrame(rows, TEXT), labels).collect()}
+    assert got[5].toxicity > got[6].toxicity
+    assert [[e.doc_id for e in got[i].toxicity_evidence] for i in (5, 6, 7)] == [[2], [4], []]
+    assert got[5].toxicity_evidence[0].cosine < got[6].toxicity_evidence[0].cosine
+
+
 def test_nearest_examples_against_all_cosines():
     rng = np.random.default_rng(3)
     cells = np.argwhere(rng.random((3000, 60)) < 0.1)
