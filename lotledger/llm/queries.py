@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (jaccard_join, line_dedup, line_quality, mixing, nearest, packing, quality_rules, suffix_dedup, toxicity,
-               url_filter)
+from . import (embedding_dedup, jaccard_join, line_dedup, line_quality, mixing, nearest, packing, quality_rules, suffix_dedup,
+               tokenizer_alignment, toxicity, url_filter, whitening)
 from .learning import fold
 
 
@@ -90,3 +90,19 @@ def remove_repeated_strings(spark: SparkSession, location: str) -> DataFrame:
     return suffix_dedup.remove_repeated_strings(table(spark, location, "documents")).select(
         "doc_id", "n_bytes", F.expr("aggregate(removed, 0L, (n, x) -> n + x.end - x.start)").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, location: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cover each document, and how usual its pairs of tokens are."""
+    return tokenizer_alignment.align_tokenizers(
+        table(spark, location, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def whiten_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The eight leading whitened components of every embedding."""
+    return whitening.whiten(table(spark, location, "embeddings"))
+
+
+def link_near_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Links of cosine 0.9 and more among all embeddings, and the smallest vec_id they lead to."""
+    return embedding_dedup.link_near_vectors(table(spark, location, "embeddings"))
