@@ -50,7 +50,11 @@ def join_known_keys(big: DataFrame, keyed: DataFrame, key: str, row_id: str) ->
 
 
 def rows_with_keys(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``big`` whose key is in ``keys``, filtered where they are read if the keys are few enough."""
+    """Rows of ``big`` whose key is in ``keys``, filtered where they are read if the keys are few enough.
+
+    With more keys, rows of hot keys are still filtered in place, and only the others are shuffled.
+    """
     keys = keys.select(key)
-    few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
-    return big.join(F.broadcast(keys) if few else keys, key, "left_semi")
+    if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+        return big.join(F.broadcast(keys), key, "left_semi")
+    return split_join(big, keys.distinct(), key)

@@ -16,13 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import ts_literal
 from ..operators import changes as ch
 from ..operators.numbering import reliable_checkpoint
+from ..operators.skew import rows_with_keys
 from ..schema import DOCUMENTS, ENTITY_TABLES, KEYS, LEDGER_TABLES, TABLES
-from ..sources.tables import Ledger
+from ..sources.changes import sent
+from ..sources.tables import Ledger, table_path
 from ..sources.versions import VersionedStore, store_root
 from .admission import ChangeSet
 from .change_run import ChangeRun
+from .edit_diffs import edited_values
 
 
 # ---- inserts ---------------------------------------------------------------------------
@@ -280,6 +284,49 @@ def post_production(spark: SparkSession, location: str) -> DataFrame:
 # ---- deletes ------------------------------------------------------------------------------
 
 
+def missing_lots(t: Ledger) -> DataFrame:
+    """Lots that completed purchase orders and batches never got: source_kind, source_id, inventory_id, quantity, cost, posted.
+
+    ``posted`` is false for a batch without its actual figures, which can get no lot yet.
+    """
+    lots = t["stock_lots"]
+    lines = t["purchase_lines"].join(t["purchase_orders"].where("status = 'completed'").select("purchase_order_id"), "purchase_order_id", "left_semi")
+    received = lots.where("purchase_order_details_id IS NOT NULL").select("purchase_order_details_id")
+    produced = lots.where("batch_order_id IS NOT NULL").select("batch_order_id")
+    lines = lines.join(received, "purchase_order_details_id", "left_anti")
+    batches = t["batch_orders"].where("status = 'completed'").join(produced, "batch_order_id", "left_anti")
+    known = F.col("actual_production_quantity").isNotNull() & F.col("actual_estimated_cost_per_bottle").isNotNull()
+    return lines.select(F.lit("purchase").alias("source_kind"), F.col("purchase_order_details_id").alias("source_id"), "inventory_id",
+                        "quantity", "cost", F.lit(True).alias("posted")).unionByName(batches.select(
+        F.lit("batch").alias("source_kind"), F.col("batch_order_id").alias("source_id"), "inventory_id",
+        F.col("actual_production_quantity").alias("quantity"), F.col("actual_estimated_cost_per_bottle").alias("cost"), known.alias("posted")))
+
+
+#: Publishing tag of a backfill of the stored tables, which happens once.
+BACKFILL = "backfill"
+
+
+def backfill_missing_lots(spark: SparkSession, location: str, posted_at=None) -> DataFrame:
+    """Post the lots that stored completed orders and batches never got, and return them.
+
+    The new lots are published as the next version of ``stock_lots``, once however often the job
+    runs over the same stored tables.  A lot's key comes from its source, so no source gets two.
+    ``posted_at`` dates the lots; by default, they carry the latest time of the stored lots.
+    """
+    t = Ledger(spark, location)
+    missing = reliable_checkpoint(missing_lots(t))
+    store = VersionedStore(spark, store_root(spark, location, "backfill_missing_lots"))
+    if not store.tagged(BACKFILL):
+        at = ts_literal(posted_at) if posted_at else t["stock_lots"].agg(F.max("created_at")).scalar()
+        origin = lambda kind: F.when(F.col("source_kind") == kind, F.col("source_id"))
+        rows = missing.where("posted").select(
+            ch.new_key("stock_lots", "source_kind", "source_id").alias("item_stock_in_id"), "quantity", "cost", "inventory_id",
+            origin("purchase").alias("purchase_order_details_id"), origin("batch").alias("batch_order_id"), at.alias("created_at"), at.alias("updated_at"))
+        lots = ch.continue_numbers(rows, t["stock_lots"], ["item_stock_in_id"]).select(*TABLES["stock_lots"].names)
+        store.publish({}, {"stock_lots": lots}, {name: table_path(location, name) for name in LEDGER_TABLES}, BACKFILL)
+    return missing
+
+
 def delete_roots(cs: ChangeSet) -> dict[str, DataFrame]:
     acc = cs.outcomes().where((F.col("outcome") == "accepted") & (F.col("op") == "delete"))
     roots = {}
@@ -325,49 +372,44 @@ def audit_entries(cs: ChangeSet, judged: DataFrame | None = None) -> DataFrame:
     error = F.when(~ok, F.when(F.col("outcome") != "accepted", F.col("outcome")).otherwise(F.col("_reason")))
     diffs = _audit_diffs(cs)
     rows = rows.join(diffs, "change_id", "left")
-    created = F.when(F.col("op") == "post", F.col("_new_id"))
+    created = F.coalesce(*[F.when((F.col("op") == "post") & (F.col("entity") == entity), ch.new_key(table, "change_id"))
+                           for entity, table in ENTITY_TABLES.items()])
     target = F.when(ok, F.coalesce(created, F.col("target_id")))
     return rows.select(
         "change_id", F.col("actor_user_id").alias("user_id"), F.col("op").alias("action_type"),
         F.when(ok, "success").otherwise("failed").alias("action_status"), F.col("ts").alias("timestamp"),
         error.alias("error"),
-        F.coalesce(F.col("_fields"), F.array().cast(AUDIT_ENTRY)).alias("updated_fields"),
+        F.coalesce(F.when(ok, F.col("_fields")), F.array().cast(AUDIT_ENTRY)).alias("updated_fields"),
         target.alias("target_id"),
     )
 
 
 def _audit_diffs(cs: ChangeSet) -> DataFrame:
-    """Per change: the field entries of its audit row and, for creates, the new row's key.
+    """change_id, _fields: the field entries of each change that writes something.
 
-    Creates diff every sent field against nothing; patches diff sent fields against the
-    stored row; deletes record the stored row's values as previous values.
+    Creates list every sent field, patches the values that differ from the stored document, down
+    to single lines and draws, and deletes the stored row's values.
     """
+    entry = lambda key, current, previous: F.struct(key.alias("key"), current.alias("currentValue"), previous.alias("previousValue"))
+    none = F.lit(None).cast("string")
     parts = []
     for entity, table in ENTITY_TABLES.items():
-        key = KEYS[table]
-        p = cs.parsed(entity)
+        rows = cs.parsed(entity)
         variant = F.try_parse_json("document")
-        shape_fields = [f.name for f in TABLES[table].fields if f.name not in (key, "id_seq", "created_at", "updated_at")]
-        doc_fields = [f.name for f in DOCUMENTS[entity].fields]
-        stored = cs.t[table].select(F.col(key).alias("target_id"),
-                                    F.to_json(F.struct(*[F.col(c) for c in shape_fields])).alias("_old"))
-        j = p.join(stored, "target_id", "left")
-        old = F.from_json(F.col("_old"), "map<string,string>")
-        sent_entries = F.array(*[
-            F.when(F.array_contains("sent_fields", f), F.struct(
-                F.lit(f).alias("key"),
-                F.to_json(F.variant_get(variant, f"$.{f}", "variant")).alias("currentValue"),
-                F.when(F.col("op") == "patch", old[f]).alias("previousValue"),
-            ))
-            for f in doc_fields
-        ])
-        deleted_entries = F.transform(F.map_entries(old), lambda e: F.struct(
-            e["key"].alias("key"), F.lit(None).cast("string").alias("currentValue"), e["value"].alias("previousValue")))
-        fields = F.when(F.col("op") == "delete", deleted_entries).otherwise(F.array_compact(sent_entries))
-        parts.append(j.select("change_id", fields.cast(AUDIT_ENTRY).alias("_fields"),
-                              ch.new_key(table, "change_id").alias("_new_id")))
-    out = parts[0]
-    for p in parts[1:]:
+        sent_entries = F.array_compact(F.array(*[
+            F.when(sent(f), entry(F.lit(f), F.to_json(F.variant_get(variant, f"$.{f}", "variant")), none)) for f in DOCUMENTS[entity].names]))
+        parts.append(rows.where("op = 'post'").select("change_id", sent_entries.cast(AUDIT_ENTRY).alias("_fields")))
+        deletes = rows.where("op = 'delete'").select("change_id", F.col("target_id").alias(KEYS[table]))
+        shown = [f for f in TABLES[table].names if f not in (KEYS[table], "id_seq", "created_at", "updated_at")]
+        gone = rows_with_keys(cs.t[table], deletes.distinct(), KEYS[table])
+        old = F.from_json(F.to_json(F.struct(*shown)), "map<string,string>")
+        parts.append(deletes.join(gone.select(KEYS[table], old.alias("_old")), KEYS[table]).select(
+            "change_id", F.transform(F.map_entries("_old"), lambda e: entry(e["key"], none, e["value"])).cast(AUDIT_ENTRY).alias("_fields")))
+    # An entry list is no longer than its document.
+    edits = edited_values(cs, ENTITY_TABLES).groupBy("change_id").agg(F.sort_array(F.collect_list(
+        entry(F.col("path"), F.coalesce("current", "added"), F.col("previous")))).cast(AUDIT_ENTRY).alias("_fields"))
+    out = edits
+    for p in parts:
         out = out.unionByName(p)
     return out
 
