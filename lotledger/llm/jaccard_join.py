@@ -4,8 +4,10 @@ A document's set holds its distinct n-grams of lower-cased words.  Two documents
 ``100 * shared >= percent * union``.  Documents with equal sets are one class, compared once.
 
 Candidates come from prefix filtering.  All sets are ordered alike, rarest first: an n-gram
-is as rare as its rarest word, and ties go by hash.  Two sets that link must share an n-gram
-among the first few of each, so only those are joined on.  Then, for each pair once:
+is as rare as its rarest word, and ties go by hash.  A passage that many texts share may hold a
+rare word, so n-grams that would still be among the first few of many sets come last in the
+order.  Two sets that link must share an n-gram among the first few of each, whatever the order, so only those are
+joined on.  Then, for each pair once:
 
 * length filter: one set is not too small for the other;
 * positional filter: with the n-grams after the last shared one, the overlap can still be reached.
@@ -15,7 +17,8 @@ among the first few of each, so only those are joined on.  Then, for each pair o
 * verification on the whole texts.
 
 A large group of near copies shares its rare n-grams, which would pair all with all.  So a
-first pass compares each set with one hub per n-gram and joins what links into components.
+first pass compares sets with hubs, one per n-gram, and joins what links into components: each
+set with the hub of most of its n-grams, and only if these don't link with its other hubs.
 The second pass compares, again per n-gram, only sets of different components.  Every link
 between two components is found that way, so the components are those of all links.
 
@@ -42,6 +45,12 @@ from .text_arrays import join_hashes, lower_ascii, mix, running_hash, span_hashe
 FREQUENT_SHARE = 1e-6
 #: Parts that the suffix filter cuts a set into.
 PARTS = 32
+#: Sets that have an n-gram among their first few from which on it goes to the end of the order.
+CROWDED = 30
+#: Bit of an n-gram's rank that says so, above those of a million different counts.
+LAST_BIT = 20
+#: N-grams moved to the end of the order, at most; the most crowded go first.
+MOVED = 1_000_000
 #: Different words whose counts a task keeps before it passes them on.
 COUNTED_WORDS = 4_000_000
 
@@ -109,6 +118,25 @@ class Shingles:
                     yield unique, rarity[first + at] if self.frequent else None
 
 
+def _first_few(n: int, percent: int) -> int:
+    """How many n-grams of a set of ``n`` must be looked at to find one of any set that links with it."""
+    return n + (n * percent) // -100 + 1 if n else 0
+
+
+def _crowded(docs: DataFrame, width: int, percent: int, table) -> np.ndarray:
+    """Hashes of the n-grams that are among the first few of many texts when ordered by their rarest words, sorted."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingles(width, table.value)
+        for batch in batches:
+            kept = [unique[np.lexsort((unique, rarity))[:_first_few(len(unique), percent)]] for unique, rarity in shingles(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64))], ["gram"])
+
+    counts = docs.select("text").mapInArrow(firsts, "gram long").groupBy("gram").agg(F.count(F.lit(1)).alias("many"))
+    found = counts.where(F.col("many") > CROWDED).orderBy(F.desc("many"), "gram").limit(MOVED).select("gram").toPandas()["gram"]
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+
+
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """One row per document: doc_id, _k, set (hash; null if empty), n, prefix (rarest first), end (its last place in the order), parts (sizes)."""
     counts = stored(word_counts(docs))
@@ -119,6 +147,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     # Counts only set an order, so their ranks do, which fit 20 bits.
     rank = np.unique(frequent["n"].to_numpy(np.int64), return_inverse=True)[1] + 1
     table = docs.sparkSession.sparkContext.broadcast((known[order], rank[order]))
+    crowded = docs.sparkSession.sparkContext.broadcast(_crowded(docs, width, percent, table))
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(width, table.value)
@@ -128,9 +157,12 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 n = len(unique)
                 sizes.append(n)
                 sets.append(int(mix(mix(unique).sum(keepdims=True)).view(np.int64)[0]) if n else None)
-                first = np.lexsort((unique, rarity))[:n + (n * percent) // -100 + 1 if n else 0]
+                if n and len(crowded.value):
+                    at = np.minimum(np.searchsorted(crowded.value, unique), len(crowded.value) - 1)
+                    rarity = rarity + ((crowded.value[at] == unique) << LAST_BIT)
+                first = np.lexsort((unique, rarity))[:_first_few(n, percent)]
                 prefixes.append(unique[first].view(np.int64))
-                ends.append(int(rarity[first[-1]]) << 43 | int(unique[first[-1]]) >> 21 if n else None)
+                ends.append(int(rarity[first[-1]]) << 42 | int(unique[first[-1]]) >> 22 if n else None)
                 parts.append(np.bincount((unique >> np.uint64(59)).astype(np.int64), minlength=PARTS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("_k"), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()),
@@ -233,8 +265,15 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     hubs = stored(entries.groupBy("gram").agg(F.min(F.struct((F.col("n") - F.col("usable")).alias("own"), "set", "n", "usable", "end", "pos", "rank", "bits"))
                                               .alias("hub")).select("gram", "hub.*"))
     to_hub = side(hubs, "a").join(side(entries, "b"), "gram").where("a != b")
-    near_hub = _ordered(possible(to_hub)).select("a", "b", "a_n", "b_n").distinct()
-    links = stored(_verified(_suffix_filter(near_hub, sets, percent), sets, docs, width, percent))
+    shared = possible(to_hub).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), *[F.first(c).alias(c) for c in ("a_n", "b_n")])
+    best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("shared"), "a"))  # a set has no more hubs than first n-grams
+    to_hub = stored(shared.withColumn("choice", best))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(_verified(_suffix_filter(pairs.select("a", "b", "a_n", "b_n"), sets, percent), sets, docs, width, percent))
+
+    links = linked(to_hub.where("choice = 1"))
+    links = links.unionByName(linked(to_hub.where("choice > 1").join(links.select("b"), "b", "left_anti")))
 
     label = components(links).select(F.col("node").alias("set"), "component")
     entries = stored(entries.join(label, "set", "left").withColumn("component", F.coalesce("component", "set")))

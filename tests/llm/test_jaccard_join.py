@@ -39,7 +39,8 @@ def near_copies(seed):
 
 
 @pytest.mark.parametrize("seed,width,percent", [(1, 4, 85), (2, 5, 80), (3, 1, 70)])
-def test_same_groups_as_all_pairs(spark, seed, width, percent):
+def test_same_groups_as_all_pairs(spark, monkeypatch, seed, width, percent):
+    monkeypatch.setattr("lotledger.llm.jaccard_join.CROWDED", seed)
     rows = near_copies(seed)
     got = linked_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), width, percent)
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()), key=str) == all_pairs(rows, width, percent)
