@@ -13,7 +13,8 @@ no pieces.
 
 from __future__ import annotations
 
-import re
+import string
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,67 +30,96 @@ SEQUENCE_LENGTH = 4096
 END_TOKEN = 2
 
 
+def _letters_below(limit: int) -> np.ndarray:
+    """Which code points are letters, and stay so once composed and lower-cased."""
+    return np.array([unicodedata.normalize("NFC", chr(c)).lower()[-1].isalpha() for c in range(limit)])
+
+
+#: Punctuation by byte, and letters of one or two UTF-8 bytes by code point.
+PUNCTUATION = np.isin(np.arange(256), np.frombuffer(string.punctuation.encode(), np.uint8))
+LETTERS = _letters_below(0x800)
+
+
+def split_tails(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words' start and end, with the punctuation after a word's last letter as a word of its own."""
+    if not len(start):
+        return start, end
+    solid = np.maximum.accumulate(np.where(PUNCTUATION[data], -1, np.arange(len(data))))
+    last = solid[end - 1]  # the last byte before the punctuation
+    split = np.flatnonzero((last >= start) & (last < end - 1))
+    low, high = data[last[split]].astype(np.int64), data[np.maximum(last[split] - 1, 0)].astype(np.int64)
+    two_bytes = (low >= 0x80) & (high >= 0xC0) & (high < 0xE0)
+    split = split[np.where(two_bytes, LETTERS[(high & 31) << 6 | low & 63], (low < 0x80) & LETTERS[low])]
+    tail = last[split] + 1
+    ends = end.copy()
+    ends[split] = tail
+    return np.insert(start, split + 1, tail), np.insert(ends, split + 1, end[split])
+
+
 class WordEncoder:
     """Token ids of whole texts for tokenizers that never join text across white space.
 
     Words repeat, so each is encoded once and its ids are kept; a text's ids are the ids of
-    its words in order.  Trailing punctuation is encoded on its own where the tokenizer
-    splits there anyway.  The memory is emptied when it holds ``most`` words.
+    its words in order.  Punctuation after a word's last letter is a word of its own, since the
+    tokenizer's split pattern always parts the two.  The memory is a few flat arrays.  When it
+    holds more than ``most`` words, the half that was not met for the longest time goes.
     """
 
-    #: A lower-case ASCII word and the punctuation after it, which the split pattern always parts.
-    STEM = re.compile(rb"([a-z0-9]*[a-z])([.,;:!?|%&#$*]+)")
-
-    def __init__(self, path: str, most: int = 250_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.most = most
-        self.clear()
-
-    def clear(self) -> None:
-        self.ids: dict[int, bytes] = {}
-        self.stems: dict[bytes, bytes] = {}
-
-    def _encode(self, texts: list[bytes]) -> None:
-        """Remember the ids of each of the texts."""
-        found = self.tokenizer.encode_batch_fast([t.decode("utf-8") for t in texts], add_special_tokens=False)
-        for text, encoding in zip(texts, found):
-            self.stems[text] = np.asarray(encoding.ids, np.uint32).tobytes()
-
-    def learn(self, hashes: np.ndarray, spans: list[bytes]) -> None:
-        """Remember the ids of words that are new here."""
-        if len(self.ids) + len(hashes) > self.most:
-            self.clear()
-        parts = []
-        for word in spans:
-            m = self.STEM.fullmatch(word)
-            parts.append(m.groups() if m else (word,))
-        self._encode(list({p for x in parts for p in x} - self.stems.keys()))
-        for h, x in zip(hashes.tolist(), parts):
-            self.ids[h] = b"".join([self.stems[p] for p in x])
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.most, self.turn = most, 0
+        self.known = np.zeros(0, np.uint64)  # hashes, sorted
+        self.start, self.size, self.met = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.pool = np.zeros(0, self.kind)  # the words' ids, end to end
+
+    def _ids_of(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the words at these places, end to end."""
+        size = self.size[at].astype(np.int64)
+        return self.pool[np.arange(size.sum()) + np.repeat(self.start[at] - np.cumsum(size) + size, size)]
+
+    def _drop_old(self) -> None:
+        if len(self.known) > self.most:
+            kept = np.flatnonzero(self.met > np.median(self.met[self.met < self.turn]) if (self.met < self.turn).any() else self.met == self.turn)
+            pool = self._ids_of(kept)
+            self.known, self.size, self.met = self.known[kept], self.size[kept], self.met[kept]
+            self.start, self.pool = np.cumsum(self.size, dtype=np.int64) - self.size, pool
+
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Encode words that are new here; ``hashes`` are sorted."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.array([len(x) for x in found], np.int32)
+        ids = np.fromiter((i for x in found for i in x), self.kind, int(size.sum()))
+        at = np.searchsorted(self.known, hashes)
+        self.start = np.insert(self.start, at, len(self.pool) + np.cumsum(size, dtype=np.int64) - size)
+        self.known, self.size = np.insert(self.known, at, hashes), np.insert(self.size, at, size)
+        self.met = np.insert(self.met, at, self.turn)
+        self.pool = np.concatenate([self.pool, ids])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows together, and the number of tokens of each row."""
-        row, start, end = words(data, offsets)
-        if b"<|" not in data.tobytes():  # special tokens are written in lower case only
+        _, start, end = words(data, offsets)
+        raw = data.tobytes()
+        if b"<|" not in raw:  # special tokens are written in lower case only, and hold punctuation
             data = lower_ascii(data)
+            start, end = split_tails(data, start, end)
+        self.turn += 1
         unique, first, which = np.unique(span_hashes(running_hash(data), start, end), return_index=True, return_inverse=True)
-        new = np.array([h not in self.ids for h in unique.tolist()], bool)
-        if new.any():
-            if len(self.ids) + int(new.sum()) > self.most:
-                self.clear()
-                new[:] = True
-            raw = data.tobytes()
-            self.learn(unique[new], [raw[s:e] for s, e in zip(start[first[new]].tolist(), end[first[new]].tolist())])
-        known = [self.ids[h] for h in unique.tolist()]
-        size = np.array([len(x) // 4 for x in known], np.int64)
-        begin = np.cumsum(size) - size
-        pool = np.frombuffer(b"".join(known), np.uint32)
-        per_word = size[which]
-        stop = np.cumsum(per_word)
-        ids = pool[np.arange(stop[-1] if len(stop) else 0) + np.repeat(begin[which] - (stop - per_word), per_word)]
-        return ids, np.bincount(row, per_word, len(offsets) - 1).astype(np.int64)
+        at = np.searchsorted(self.known, unique)
+        held = np.zeros(len(unique), bool)
+        inside = at < len(self.known)
+        held[inside] = self.known[at[inside]] == unique[inside]
+        self.met[at[held]] = self.turn
+        if not held.all():
+            self._drop_old()
+            new = first[~held]
+            self._learn(unique[~held], [raw[s:e].decode() for s, e in zip(start[new].tolist(), end[new].tolist())])
+            at = np.searchsorted(self.known, unique)
+        at = at[which]
+        row = np.searchsorted(offsets, start, "right") - 1
+        return self._ids_of(at), np.bincount(row, self.size[at], len(offsets) - 1).astype(np.int64)
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -107,12 +137,11 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
-        small = encoder.tokenizer.get_vocab_size() <= 1 << 16
         for batch in batches:
             for first, offsets, data in text_slices(batch.column("text")):
                 ids, n = encoder.encode(data, offsets)
                 stop = np.cumsum(n)
-                ids = np.insert(ids, stop, END_TOKEN).astype("<u2" if small else "<u4")
+                ids = np.insert(ids, stop, END_TOKEN)
                 stop += np.arange(1, len(stop) + 1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, len(n)), pa.array(np.full(len(n), part, np.int32)),
