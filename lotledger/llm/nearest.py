@@ -113,23 +113,25 @@ def matrix(column) -> np.ndarray:
 def best(queries: np.ndarray, leaves: list, vectors: np.ndarray, rows_of: dict[int, np.ndarray], ids: list,
          most: int) -> Iterator[tuple[int, list[tuple[float, int, int]]]]:
     """For each query: the ``most`` best (-inner product, id, row) in its leaves, where a row has several ids."""
-    # A few more than asked for, since the products are then taken again, each in the same way.
-    spare = most + 5
+    # Products are taken again below, each in the same way; until then, all that may tie with the last one wanted stay.
+    rounding = 1e-12 * np.sqrt((queries**2).sum(1) * (vectors**2).sum(1).max(initial=0))
     for first in range(0, len(queries), 256):
-        part, asked = queries[first:first + 256], leaves[first:first + 256]
+        part, asked, near_enough = queries[first:first + 256], leaves[first:first + 256], rounding[first:first + 256]
         owner, leaf = np.repeat(np.arange(len(part)), [len(x) for x in asked]), np.concatenate(asked)
         near = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         for one in np.unique(leaf).tolist():
             who, rows = owner[leaf == one], rows_of.get(one, np.zeros(0, int))
             if len(rows):
                 rough = part[who] @ vectors[rows].T
-                take = min(spare, len(rows))
-                top = np.argpartition(-rough, take - 1, axis=1)[:, :take]
-                near.append((np.repeat(who, take), rows[top].ravel(), np.take_along_axis(rough, top, 1).ravel()))
+                last = np.partition(rough, len(rows) - min(most, len(rows)), axis=1)[:, len(rows) - min(most, len(rows))]
+                i, j = np.nonzero(rough >= (last - near_enough[who])[:, None])
+                near.append((who[i], rows[j], rough[i, j]))
         who, row, rough = (np.concatenate(x) for x in zip(*near))
         order = np.lexsort((-rough, who))
-        who, row = who[order], row[order]
-        kept = np.arange(len(who)) - np.searchsorted(who, who) < spare
+        who, row, rough = who[order], row[order], rough[order]
+        bounds = np.searchsorted(who, np.arange(len(part) + 1))
+        last = rough[np.minimum(bounds[who] + most, bounds[who + 1]) - 1]
+        kept = rough >= last - near_enough[who]
         who, row = who[kept], row[kept]
         exact, bounds = (part[who] * vectors[row]).sum(1).tolist(), np.searchsorted(who, np.arange(len(part) + 1)).tolist()
         row = row.tolist()
