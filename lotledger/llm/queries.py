@@ -86,10 +86,14 @@ def find_nearest(spark: SparkSession, location: str) -> DataFrame:
 
 
 def remove_repeated_strings(spark: SparkSession, location: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur more than once, as a checksum."""
+    """What is left of each document without the strings of 400 bytes that occur more than once, with its checksum.
+
+    A removed string may begin or end inside a character; in ``text``, what is left of one is replaced.
+    """
     return suffix_dedup.remove_repeated_strings(table(spark, location, "documents")).select(
         "doc_id", "n_bytes", F.expr("aggregate(removed, 0L, (n, x) -> n + x.end - x.start)").alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def align_tokenizers(spark: SparkSession, location: str) -> DataFrame:

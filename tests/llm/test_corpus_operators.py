@@ -1,5 +1,6 @@
 """The corpus operators on small made-up rows, odd ones included, against plain restatements."""
 
+import os
 import random
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.llm import line_dedup, line_quality, mixing, nearest, quality_rules, suffix_dedup, toxicity, url_filter
+from lotledger.llm import line_dedup, line_quality, mixing, nearest, packing, quality_rules, suffix_dedup, toxicity, url_filter
 
 TEXT = "doc_id long, text string"
 
@@ -72,6 +73,45 @@ def test_nearest_is_exact_where_all_leaves_are_few(spark, monkeypatch, block):
     assert got["query_id"].nunique() == 17 and hits >= 0.9 * 17 * 20
 
 
+def test_tied_neighbours_go_to_the_smaller_ids(spark):
+    """Different vectors with the same product, more than a leaf passes on."""
+    rng = np.random.default_rng(1)
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [1.0, float(rng.integers(-3, 4)), i / 1000]) for i in range(1, 200)]
+    got = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, recall=1.0)
+    assert [(r.vec_id, r.score) for r in got.orderBy("rank").collect()] == [(i, 1.0) for i in range(1, 21)]
+
+
+def test_packing_against_a_plain_loop(spark):
+    """Made-up texts, odd ones included: ids equal the tokenizer's, and pieces fill the sequences without gaps."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rnd = Tokenizer.from_file(path), random.Random(8)
+    letters = [*"abAB12.,!?'<|>#éßİ क़中。 \n", "'s", "\u0301", "<|endoftext|>", " "]
+    texts = [None, "", " \t\n", "x " * 300, "repeated", "repeated", *["".join(rnd.choices(letters, k=rnd.randrange(80))) for _ in range(300)]]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], TEXT + ", start string").repartition(3)
+    pieces = packing.pack(docs, path, length=50).orderBy("sequence_id", "offset").collect()
+    place, ids = 0, {i: [] for i in range(len(texts))}
+    for r in pieces:
+        assert (r.sequence_id, r.offset, r.start) == (place // 50, place % 50, len(ids[r.doc_id])) and 0 < r.length <= 50 - r.offset
+        ids[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+        place += r.length
+        assert len(r.ids) == 4 * r.length
+    assert ids == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
+    assert all(r.doc_tokens == len(ids[r.doc_id]) for r in pieces)
+    assert packing.pack(spark.createDataFrame([], TEXT), path).count() == 0
+
+
+def test_word_memory_forgets_old_words_first():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), most=50)
+    for i in range(40):
+        text = " ".join(["common", *[f"w{'abcdefghij'[i % 10]}{'abcdefghij'[j]}{'abcd'[i // 10]}" for j in range(10)]])
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, n = encoder.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids and n.tolist() == [len(ids)]
+        assert len(encoder.known) <= 61
+
+
 def test_classifiers_tell_held_out_rows_apart(spark):
     rnd = random.Random(1)
     words = ["".join(rnd.choices("abcdefg", k=5)) for _ in range(200)]
