@@ -13,7 +13,8 @@ joined on.  Then, for each pair once:
 * positional filter: with the n-grams after the last shared one, the overlap can still be reached.
   Of the set whose first few end earlier in the order, those that no other set has among its
   first few don't count; of the other set, all do, since its partner may have them further on;
-* suffix filter: both sets are cut at the same fixed hashes, and the parts' sizes bound the overlap;
+* suffix filter: both sets are cut at the same fixed hashes; parts of an odd size in one set and an even
+  size in the other differ in one n-gram at least, which bounds the overlap;
 * verification on the whole texts.
 
 A large group of near copies shares its rare n-grams, which would pair all with all.  So a
@@ -43,8 +44,8 @@ from .text_arrays import join_hashes, lower_ascii, mix, running_hash, span_hashe
 
 #: A word counts as frequent from this share of all words on, so that at most a million words do.
 FREQUENT_SHARE = 1e-6
-#: Parts that the suffix filter cuts a set into.
-PARTS = 32
+#: Parts that the suffix filter cuts a set into; of each it keeps whether its size is odd.
+PARTS = 1024
 #: Sets that have an n-gram among their first few from which on it goes to the end of the order.
 CROWDED = 30
 #: Bit of an n-gram's rank that says so, above those of a million different counts.
@@ -138,7 +139,7 @@ def _crowded(docs: DataFrame, width: int, percent: int, table) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: doc_id, _k, set (hash; null if empty), n, prefix (rarest first), end (its last place in the order), parts (sizes)."""
+    """One row per document: doc_id, _k, set (hash; null if empty), n, prefix (rarest first), end (its last place in the order), parts (bits: odd sizes)."""
     counts = stored(word_counts(docs))
     total = counts.agg(F.sum("n")).first()[0] or 0
     frequent = counts.where(F.col("n") > total * FREQUENT_SHARE).toPandas()  # at most 1 / FREQUENT_SHARE rows
@@ -163,15 +164,16 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 first = np.lexsort((unique, rarity))[:_first_few(n, percent)]
                 prefixes.append(unique[first].view(np.int64))
                 ends.append(int(rarity[first[-1]]) << 42 | int(unique[first[-1]]) >> 22 if n else None)
-                parts.append(np.bincount((unique >> np.uint64(59)).astype(np.int64), minlength=PARTS))
+                odd = np.bincount((unique >> np.uint64(44)).astype(np.int64) % PARTS, minlength=PARTS) % 2
+                parts.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("_k"), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(ends, pa.int64()), pa.array(parts, pa.list_(pa.int32()))],
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(ends, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
                 ["doc_id", "_k", "set", "n", "prefix", "end", "parts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_k"), "text").mapInArrow(
-        signatures, f"doc_id {kind}, _k long, set long, n long, prefix array<long>, end long, parts array<int>")
+        signatures, f"doc_id {kind}, _k long, set long, n long, prefix array<long>, end long, parts array<long>")
 
 
 def _enough(shared: Column, a: str, b: str, percent: int) -> Column:
@@ -195,12 +197,17 @@ def _last_shared(pairs: DataFrame, percent: int) -> DataFrame:
     return once.where(_enough(F.col("shared") + F.least("a_rest", "b_rest"), "a_n", "b_n", percent)).select("a", "b", "a_n", "b_n")
 
 
+def _alike(percent: int) -> Column:
+    """Suffix filter: whether sets with ``a_parts`` and ``b_parts`` may share enough, given how many parts surely differ."""
+    differ = sum((F.bit_count(F.col("a_parts")[i].bitwiseXOR(F.col("b_parts")[i])) for i in range(PARTS // 64)), F.lit(0))
+    return _enough((F.col("a_n") + F.col("b_n") - differ) / 2, "a_n", "b_n", percent)
+
+
 def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose sets, cut at the same hashes, have parts large enough for the overlap."""
+    """Those of the pairs (a, b) that pass the suffix filter."""
     pairs, parts = stored(pairs), sets.select("set", "parts")
     cut = pairs.join(parts.toDF("a", "a_parts"), "a").join(parts.toDF("b", "b_parts"), "b")
-    bound = F.expr("aggregate(zip_with(a_parts, b_parts, (x, y) -> least(x, y)), 0L, (t, x) -> t + x)")
-    return stored(cut.where(_enough(bound, "a_n", "b_n", percent)).select("a", "b"))
+    return stored(cut.where(_alike(percent)).select("a", "b"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -279,12 +286,14 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     entries = stored(entries.join(label, "set", "left").withColumn("component", F.coalesce("component", "set")))
     largest = entries.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("many")).groupBy("gram").agg(
         F.max_by("component", F.struct("many", "component")).alias("largest"), F.count(F.lit(1)).alias("different"))
-    entries = stored(entries.join(stored(largest.where("different > 1").select("gram", "largest")), "gram"))
+    entries = entries.join(stored(largest.where("different > 1").select("gram", "largest")), "gram")
+    # A family of copies just too different to link would make very many pairs, so here the suffix filter is part of the join.
+    entries = stored(stored(entries).join(sets.select("set", "parts"), "set"))
     # Of two sets in different components of an n-gram, one at least is outside its largest.
-    outside = side(entries.where("component != largest").withColumnRenamed("component", "a_component"), "a", "a_component")
-    across = outside.join(side(entries, "b", "component", "largest"), "gram").where(
+    outside = side(entries.where("component != largest").withColumns({"a_component": F.col("component"), "a_parts": F.col("parts")}), "a", "a_component", "a_parts")
+    across = outside.join(side(entries.withColumnRenamed("parts", "b_parts"), "b", "component", "largest", "b_parts"), "gram").where(
         "a_component != component AND (component = largest OR a < b)")
-    rest = _suffix_filter(_last_shared(_ordered(possible(across)), percent), sets, percent)
+    rest = stored(_last_shared(_ordered(possible(across).where(_alike(percent))), percent).select("a", "b"))
     more = _verified(rest, sets, docs, width, percent)
 
     label = components(links.unionByName(more)).select(F.col("node").alias("set"), "component")
