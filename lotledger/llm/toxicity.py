@@ -1,10 +1,9 @@
 """Toxicity of documents by the labelled examples that resemble them most.
 
-All terms of a text count.  Their weights are TF-IDF, with document frequencies over all
-documents, times a factor that grows with how much a term's presence depends on the label
-among the examples.  An index of all terms of the examples gives the exact cosine of a text
-with every example.  The nearest vote with their squared cosine, and the vote is calibrated
-on the examples themselves, each judged by the others.
+All terms of a text count, weighted by TF-IDF with document frequencies over all documents.  A
+block-max index of the examples finds those nearest by cosine.  They vote, each with the
+squared cosine that it has when terms weigh more the more their presence depends on the label, and
+the vote is calibrated on the examples themselves, each judged by the others.
 
 Results by case: null and empty texts, and texts that share no term with any example, get the
 share of label 1 among examples that share none with another, and no evidence; a term of no example counts in a
@@ -27,7 +26,12 @@ from .text_arrays import terms, text_slices
 
 EXAMPLES = 5000  # of each label, at most
 NEIGHBOURS = 25
-#: Chi-square at which a term's weight doubles.
+#: Examples in a block of the index, and blocks visited before any is ruled out.
+BLOCK = 16
+FIRST_BLOCKS = 4
+#: What a bound may fall short of a cosine by rounding.
+ROUNDING = 1e-5
+#: Chi-square at which a term's weight in the votes doubles.
 DEPENDENCE = 10.0
 #: Texts compared with all examples at a time.
 BATCH = 128
@@ -50,41 +54,81 @@ def _term_frequencies(texts: pa.Array, known: np.ndarray) -> Iterator[tuple[int,
         yield first, cell // len(known), cell % len(known), count, unknown
 
 
-def _nearest_of(places: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest of the given examples, nearest first; ties go to the smaller place."""
-    if len(cosines) > NEIGHBOURS:
-        near = cosines >= np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
-        places, cosines = places[near], cosines[near]
-    order = np.lexsort((places, -cosines))[:NEIGHBOURS]
-    return places[order], cosines[order]
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, end to end."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
+def _alike_together(row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int, terms: int) -> np.ndarray:
+    """An order of the rows in which each stands with others that resemble the same one of some evenly chosen rows."""
+    best, nearest = np.zeros(rows), np.zeros(rows, int)
+    bounds = np.searchsorted(row, np.arange(rows + 1))
+    for pivot in range(0, rows, max(int(rows**0.5), 1)):
+        mine = slice(bounds[pivot], bounds[pivot + 1])
+        vector = np.zeros(terms, np.float32)
+        vector[term[mine]] = weight[mine]
+        cosine = np.bincount(row, vector[term] * weight, rows)
+        nearest[cosine > best] = pivot
+        best = np.maximum(best, cosine)
+    return np.lexsort((-best, nearest))
 
 
 class Index:
-    """Labelled examples by the terms they hold: rows of a matrix for terms that many hold, lists of postings for all others."""
+    """Labelled examples by the terms they hold, in blocks with the largest weight that each term has there.
 
-    def __init__(self, row: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray, label: np.ndarray, ids: list):
-        self.idf = idf
+    A text's products with those weights bound its cosines with all examples of a block.  The
+    most promising blocks are visited first, and then all that may hold an example as near as
+    the nearest found, so the result is that of a comparison with every example.  Terms
+    that many examples hold are rows of a matrix, all others lists.
+    """
+
+    def __init__(self, row: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray, label: np.ndarray, ids: list,
+                 factor: np.ndarray | None = None):
+        self.idf, self.factor = idf, np.ones(len(idf)) if factor is None else factor
+        self.example, row = np.unique(row, return_inverse=True)
+        n = len(self.example)
         weight = ((1 + np.log(count)) * idf[term]).astype(np.float32)
-        weight /= np.sqrt(np.bincount(row, weight**2, len(label))).astype(np.float32)[row]
-        self.example = np.unique(row)
-        self.label = label[self.example].astype(float)
-        self.ids = [ids[i] for i in self.example]
-        place = np.searchsorted(self.example, row)
+        weight /= np.sqrt(np.bincount(row, weight**2, n)).astype(np.float32)[row]
+        self.order = _alike_together(row, term, weight, n, len(idf))  # the example at each place
+        self.place_of = np.argsort(self.order)
+        self.label = label[self.example[self.order]].astype(float)
+        self.ids = [ids[i] for i in self.example[self.order]]
+        place = self.place_of[row].astype(np.int32)
+        self.blocks = -(-n // BLOCK)
+
+        # For the votes: each example's terms, weighted by their dependence on the label too.
+        by_place = np.argsort(place, kind="stable")
+        strong = weight * self.factor[term]
+        strong /= np.sqrt(np.bincount(place, strong**2, n))[place]
+        self.own_start = np.searchsorted(place[by_place], np.arange(n + 1))
+        self.own_term, self.own_weight = term[by_place].astype(np.int32), strong[by_place].astype(np.float32)
+
         holders = np.bincount(term, minlength=len(idf))
-        often = np.flatnonzero(holders > FREQUENT * len(self.example))
+        often = np.flatnonzero(holders > FREQUENT * n)
         self.line = np.full(len(idf), -1)
         self.line[often] = np.arange(len(often))
         dense = self.line[term] >= 0
-        self.frequent = np.zeros((len(often), len(self.example)), np.float32)
+        self.frequent = np.zeros((len(often), self.blocks * BLOCK), np.float32)
         self.frequent[self.line[term[dense]], place[dense]] = weight[dense]
-        order = np.flatnonzero(~dense)
-        order = order[np.argsort(term[order], kind="stable")]
-        self.place, self.weight = place[order].astype(np.int32), weight[order]
-        self.start = np.searchsorted(term[order], np.arange(len(idf) + 1))
-
-    def cosines(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, unknown: np.ndarray) -> np.ndarray:
-        """Cosines of texts (numbered from 0) with all examples; ``unknown`` is the squared length of each in terms of no example."""
-        n, examples = len(unknown), len(self.example)
+        self.frequent_most = self.frequent.reshape(len(often), self.blocks, BLOCK).max(axis=2)
+        term, place, weight = term[~dense], place[~dense], weight[~dense]
+        order = np.lexsort((place, term))
+        term, self.place, self.weight = term[order], place[order], weight[order]
+        # A list's entries are its blocks, each with its postings and their largest weight.
+        block = self.place // BLOCK
+        first = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))[:len(term)])
+        self.entry_block, self.entry_start = block[first], np.append(first, len(term))
+        self.entry_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.start = np.searchsorted(term[first], np.arange(len(idf) + 1))
+
+    def nearest(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, unknown: np.ndarray,
+                without: np.ndarray | None = None) -> tuple[list[tuple[np.ndarray, np.ndarray]], int]:
+        """For texts numbered from 0, places and cosines of the nearest examples, nearest first; and how many blocks were visited.
+
+        ``unknown`` is the squared length of each text in terms of no example, and ``without``
+        the place of an example to leave out.  Ties go to the example that comes first by id.
+        """
+        n = len(unknown)
         weight = (1 + np.log(count)) * self.idf[term]
         weight = (weight / np.sqrt(np.bincount(text, weight**2, n) + unknown)[text]).astype(np.float32)
         dense = self.line[term] >= 0
@@ -92,26 +136,52 @@ class Index:
         lines[text[dense], self.line[term[dense]]] = weight[dense]
         text, term, weight = text[~dense], term[~dense], weight[~dense]
         size = self.start[term + 1] - self.start[term]
-        at = np.arange(size.sum()) + np.repeat(self.start[term] - np.cumsum(size) + size, size)
-        rare = np.bincount(np.repeat(text * examples, size) + self.place[at], np.repeat(weight, size) * self.weight[at], n * examples)
-        return lines @ self.frequent + rare.reshape(n, examples).astype(np.float32)
-
-    def nearest(self, term: np.ndarray, count: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the examples nearest to one text, nearest first; ``without`` is an example to leave out."""
-        found = self.cosines(np.zeros(len(term), int), term, count, np.zeros(1))[0]
-        return self.nearest_of(found, without)
-
-    @staticmethod
-    def nearest_of(found: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, given the cosines of all."""
-        places = np.flatnonzero(found > 0)
-        places = places[places != without]
-        return _nearest_of(places, found[places])
-
-    def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
-        """Share of label 1 among the neighbours, each counting with its squared cosine; -1 without any."""
-        weight = cosines.astype(float)**2
-        return float((weight * self.label[places]).sum() / weight.sum()) if len(places) else -1.0
+        entry, text, weight = _ranges(self.start[term], size), np.repeat(text, size), np.repeat(weight, size)
+        bound = lines @ self.frequent_most + np.bincount(
+            text * self.blocks + self.entry_block[entry], weight * self.entry_most[entry], n * self.blocks).reshape(n, -1)
+        found = np.zeros((n, self.blocks * BLOCK), np.float32)
+
+        def visit(chosen: np.ndarray) -> None:
+            for block in np.flatnonzero(chosen.any(axis=0)):
+                at, places = np.flatnonzero(chosen[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                found[at, places] = lines[at] @ self.frequent[:, places]
+            met = chosen[text, self.entry_block[entry]]
+            first = self.entry_start[entry[met]]
+            size = self.entry_start[entry[met] + 1] - first
+            posting = _ranges(first, size)
+            cell = np.repeat(text[met] * found.shape[1], size) + self.place[posting]
+            found.reshape(-1)[:] += np.bincount(cell, np.repeat(weight[met], size) * self.weight[posting], found.size)
+            if without is not None:
+                found[np.arange(n), without] = 0
+
+        best = min(FIRST_BLOCKS, self.blocks)
+        first = np.zeros(bound.shape, bool)
+        np.put_along_axis(first, np.argpartition(-bound, best - 1, axis=1)[:, :best], True, axis=1)
+        visit(first)
+        reached = np.partition(found, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None] if found.shape[1] > NEIGHBOURS else np.zeros((n, 1))
+        more = ~first & (bound > 0) & (bound >= reached - ROUNDING)
+        visit(more)
+        return [self._nearest_of(x) for x in found], int(first.sum() + more.sum())
+
+    def _nearest_of(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
+        places = np.flatnonzero((cosines > 0) & (cosines >= least))
+        places = places[np.lexsort((self.order[places], -cosines[places]))[:NEIGHBOURS]]
+        return places, cosines[places]
+
+    def vote(self, term: np.ndarray, count: np.ndarray, places: np.ndarray) -> float:
+        """Share of label 1 among a text's neighbours; -1 without any.
+
+        Each counts with its squared cosine to the text, with weights that grow with a term's dependence on the label.
+        """
+        if not len(places):
+            return -1.0
+        vector = np.zeros(len(self.idf), np.float32)
+        vector[term] = (1 + np.log(count)) * self.idf[term] * self.factor[term]
+        size = self.own_start[places + 1] - self.own_start[places]
+        at = _ranges(self.own_start[places], size)
+        weight = np.bincount(np.repeat(np.arange(len(places)), size), vector[self.own_term[at]] * self.own_weight[at])**2
+        return float((weight * self.label[places]).sum() / weight.sum())
 
 
 def _example_terms(sample: DataFrame) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -191,18 +261,24 @@ class Model:
         frequency, total = _document_frequencies(docs, self.terms)
         idf = np.log((1 + total) / (1 + frequency)) + 0.1
         self.unknown = (np.log((1 + total) / 2) + 0.1)**2
-        self.index = Index(row, term, count, idf * label_factor(row, term, label_of, len(idf)), label_of, ids)
-        votes = []
-        for first in range(0, len(self.index.example), BATCH):
+        self.index = Index(row, term, count, idf, label_of, ids, label_factor(row, term, label_of, len(idf)))
+        votes = np.zeros(len(self.index.example))
+        for first in range(0, len(votes), BATCH):
             batch = self.index.example[first:first + BATCH]
             a, b = np.searchsorted(row, [batch[0], batch[-1] + 1])
-            found = self.index.cosines(np.searchsorted(batch, row[a:b]), term[a:b], count[a:b], np.zeros(len(batch)))
-            votes += [self.index.vote(*self.index.nearest_of(x, first + i)) for i, x in enumerate(found)]
-        votes, weight = np.array(votes), np.where(self.index.label > 0, weights[1], weights[0])
+            places = self.index.place_of[first:first + BATCH]
+            votes[places] = self._votes(np.searchsorted(batch, row[a:b]), term[a:b], count[a:b], np.zeros(len(batch)), places)[0]
+        weight = np.where(self.index.label > 0, weights[1], weights[0])
         self.calibration = Calibration(votes[votes >= 0], self.index.label[votes >= 0], weight[votes >= 0])
         silent = np.bincount(label_of, minlength=2) - np.bincount(self.index.label[votes >= 0].astype(int), minlength=2)
         self.no_evidence = (silent[1] * weights[1] + 0.5) / (silent[1] * weights[1] + silent[0] * weights[0] + 1)
 
+    def _votes(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, unknown: np.ndarray,
+               without: np.ndarray | None = None) -> tuple[list[float], list[tuple[np.ndarray, np.ndarray]]]:
+        near, _ = self.index.nearest(text, term, count, unknown, without)
+        bounds = np.searchsorted(text, np.arange(len(unknown) + 1))
+        return [self.index.vote(term[a:b], count[a:b], places) for a, b, (places, _) in zip(bounds, bounds[1:], near)], near
+
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list]:
         """Calibrated scores, and the three nearest examples of each text."""
         scores, evidence = np.full(len(texts), self.no_evidence), [[] for _ in range(len(texts))]
@@ -211,11 +287,10 @@ class Model:
         for first, row, term, count, unknown in _term_frequencies(texts, self.terms):
             for start in range(0, len(unknown), BATCH):
                 a, b = np.searchsorted(row, [start, start + BATCH])
-                found = self.index.cosines(row[a:b] - start, term[a:b], count[a:b], self.unknown * unknown[start:start + BATCH])
-                for at, cosines in enumerate(found, first + start):
-                    places, cosines = self.index.nearest_of(cosines)
+                votes, near = self._votes(row[a:b] - start, term[a:b], count[a:b], self.unknown * unknown[start:start + BATCH])
+                for at, (vote, (places, cosines)) in enumerate(zip(votes, near), first + start):
                     if len(places):
-                        scores[at] = self.calibration(self.index.vote(places, cosines))
+                        scores[at] = self.calibration(vote)
                         evidence[at] = [{"doc_id": self.index.ids[p], "label": int(self.index.label[p]), "cosine": c}
                                         for p, c in zip(places[:3].tolist(), cosines[:3].tolist())]
         return scores, evidence

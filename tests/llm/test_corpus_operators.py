@@ -143,23 +143,26 @@ def test_few_examples_and_rare_words_give_evidence(spark):
 
 def test_nearest_examples_against_all_cosines():
     rng = np.random.default_rng(3)
-    cells = np.argwhere(rng.random((3000, 60)) < 0.1)
-    row, term = cells.T
-    count, idf, label = rng.integers(1, 5, len(row)), rng.random(60) + 0.1, rng.integers(0, 2, 3000)
+    topic = rng.integers(0, 20, 3000)
+    share = np.where(np.arange(640) < 40, 0.2, np.where(np.arange(640) % 20 == topic[:, None], 0.3, 0.002))
+    share[7] = 0  # an example without terms
+    row, term = np.argwhere(rng.random((3000, 640)) < share).T
+    count, idf, label = rng.integers(1, 5, len(row)), np.where(np.arange(640) < 40, 0.1, 1 + rng.random(640)), rng.integers(0, 2, 3000)
     index = toxicity.Index(row, term, count, idf, label, list(range(3000)))
-    weight = np.zeros((3000, 60))
+    weight = np.zeros((3000, 640))
     weight[row, term] = (1 + np.log(count)) * idf[term]
     weight /= np.maximum(np.linalg.norm(weight, axis=1, keepdims=True), 1e-9)
-    for i in range(0, 3000, 50):
-        mine = row == i
-        if not mine.any():
-            continue
-        own = int(np.flatnonzero(index.example == i)[0])
-        places, cosines = index.nearest(term[mine], count[mine], own)
+    texts = np.setdiff1d(np.arange(0, 3000, 50), [7])
+    mine = np.isin(row, texts)
+    own = index.place_of[np.searchsorted(index.example, texts)]
+    near, visited = index.nearest(np.searchsorted(texts, row[mine]), term[mine], count[mine], np.zeros(len(texts)), own)
+    assert visited < 0.5 * len(texts) * index.blocks
+    for i, (places, cosines) in zip(texts, near):
         want = weight @ weight[i]
         want[i] = 0
-        assert own not in places
-        assert cosines == pytest.approx(want[index.example[places]], abs=1e-5)
+        found = np.array(index.ids)[places]
+        assert i not in found and 7 not in found
+        assert cosines == pytest.approx(want[found], abs=1e-5)
         assert cosines == pytest.approx(np.sort(want[want > 0])[::-1][:toxicity.NEIGHBOURS], abs=1e-5)
 
 
