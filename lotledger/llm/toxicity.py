@@ -21,14 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .frames import stored
 from .learning import Calibration, labelled_sample
 from .text_arrays import terms, text_slices
 
 EXAMPLES = 5000  # of each label, at most
 NEIGHBOURS = 25
 #: Examples in a block of the index, and blocks visited before any is ruled out.
-BLOCK = 16
-FIRST_BLOCKS = 4
+BLOCK = 64
+FIRST_BLOCKS = 2
 #: What a bound may fall short of a cosine by rounding.
 ROUNDING = 1e-5
 #: Chi-square at which a term's weight in the votes doubles.
@@ -83,41 +84,40 @@ class Index:
     """
 
     def __init__(self, row: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray, label: np.ndarray, ids: list,
-                 factor: np.ndarray | None = None):
-        self.idf, self.factor = idf, np.ones(len(idf)) if factor is None else factor
-        self.example, row = np.unique(row, return_inverse=True)
-        n = len(self.example)
-        weight = ((1 + np.log(count)) * idf[term]).astype(np.float32)
-        weight /= np.sqrt(np.bincount(row, weight**2, n)).astype(np.float32)[row]
+                 factor: np.ndarray | None = None, terms: np.ndarray | None = None):
+        """``row`` is sorted; ``terms`` are the terms' hashes, ``factor`` is how much more each weighs in the votes."""
+        self.idf, self.terms = idf.astype(np.float32), terms
+        self.factor = np.ones(len(idf), np.float32) if factor is None else factor.astype(np.float32)
+        example = np.flatnonzero(np.bincount(row))
+        n = len(example)
+        row = np.searchsorted(example, np.arange(len(label))).astype(np.int32)[row]
+        weight = (1 + np.log(count.astype(np.float32))) * self.idf[term]
+        weight /= np.sqrt(np.bincount(row, weight * weight, n)).astype(np.float32)[row]
         self.order = _alike_together(row, term, weight, n, len(idf))  # the example at each place
         self.place_of = np.argsort(self.order)
-        self.label = label[self.example[self.order]].astype(float)
-        self.ids = [ids[i] for i in self.example[self.order]]
-        place = self.place_of[row].astype(np.int32)
+        self.label = label[example[self.order]].astype(float)
+        self.ids = [ids[i] for i in example[self.order]]
         self.blocks = -(-n // BLOCK)
 
         # For the votes: each example's terms, weighted by their dependence on the label too.
-        by_place = np.argsort(place, kind="stable")
-        strong = weight * self.factor[term]
-        strong /= np.sqrt(np.bincount(place, strong**2, n))[place]
-        self.own_start = np.searchsorted(place[by_place], np.arange(n + 1))
-        self.own_term, self.own_weight = term[by_place].astype(np.int32), strong[by_place].astype(np.float32)
-
-        holders = np.bincount(term, minlength=len(idf))
-        often = np.flatnonzero(holders > FREQUENT * n)
-        self.line = np.full(len(idf), -1)
+        self.own_start, self.own_term, self.own_weight = np.searchsorted(row, np.arange(n + 1)), term.astype(np.int32), weight * self.factor[term]
+        self.own_weight /= np.sqrt(np.bincount(row, self.own_weight * self.own_weight, n)).astype(np.float32)[row]
+
+        place = self.place_of.astype(np.int32)[row]
+        often = np.flatnonzero(np.bincount(term, minlength=len(idf)) > FREQUENT * n)
+        self.line = np.full(len(idf), -1, np.int32)
         self.line[often] = np.arange(len(often))
         dense = self.line[term] >= 0
-        self.frequent = np.zeros((len(often), self.blocks * BLOCK), np.float32)
-        self.frequent[self.line[term[dense]], place[dense]] = weight[dense]
-        self.frequent_most = self.frequent.reshape(len(often), self.blocks, BLOCK).max(axis=2)
+        self.frequent = np.zeros((self.blocks, len(often), BLOCK), np.float32)
+        self.frequent[place[dense] // BLOCK, self.line[term[dense]], place[dense] % BLOCK] = weight[dense]
+        self.frequent_most = np.ascontiguousarray(self.frequent.max(axis=2, initial=0).T)
         term, place, weight = term[~dense], place[~dense], weight[~dense]
         order = np.lexsort((place, term))
         term, self.place, self.weight = term[order], place[order], weight[order]
         # A list's entries are its blocks, each with its postings and their largest weight.
         block = self.place // BLOCK
         first = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))[:len(term)])
-        self.entry_block, self.entry_start = block[first], np.append(first, len(term))
+        self.entry_block, self.entry_start = block[first], np.append(first, len(term)).astype(np.int32)
         self.entry_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
         self.start = np.searchsorted(term[first], np.arange(len(idf) + 1))
 
@@ -132,56 +132,64 @@ class Index:
         weight = (1 + np.log(count)) * self.idf[term]
         weight = (weight / np.sqrt(np.bincount(text, weight**2, n) + unknown)[text]).astype(np.float32)
         dense = self.line[term] >= 0
-        lines = np.zeros((n, len(self.frequent)), np.float32)
+        lines = np.zeros((n, len(self.frequent_most)), np.float32)
         lines[text[dense], self.line[term[dense]]] = weight[dense]
         text, term, weight = text[~dense], term[~dense], weight[~dense]
         size = self.start[term + 1] - self.start[term]
         entry, text, weight = _ranges(self.start[term], size), np.repeat(text, size), np.repeat(weight, size)
         bound = lines @ self.frequent_most + np.bincount(
             text * self.blocks + self.entry_block[entry], weight * self.entry_most[entry], n * self.blocks).reshape(n, -1)
-        found = np.zeros((n, self.blocks * BLOCK), np.float32)
+        found = np.zeros((n, self.blocks, BLOCK), np.float32)
 
         def visit(chosen: np.ndarray) -> None:
             for block in np.flatnonzero(chosen.any(axis=0)):
-                at, places = np.flatnonzero(chosen[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
-                found[at, places] = lines[at] @ self.frequent[:, places]
+                at = np.flatnonzero(chosen[:, block])
+                found[at, block] = lines[at] @ self.frequent[block]
             met = chosen[text, self.entry_block[entry]]
             first = self.entry_start[entry[met]]
             size = self.entry_start[entry[met] + 1] - first
             posting = _ranges(first, size)
-            cell = np.repeat(text[met] * found.shape[1], size) + self.place[posting]
+            cell = np.repeat(text[met] * (self.blocks * BLOCK), size) + self.place[posting]
             found.reshape(-1)[:] += np.bincount(cell, np.repeat(weight[met], size) * self.weight[posting], found.size)
             if without is not None:
-                found[np.arange(n), without] = 0
+                found.reshape(n, -1)[np.arange(n), without] = 0
 
         best = min(FIRST_BLOCKS, self.blocks)
+        promising = np.argpartition(-bound, best - 1, axis=1)[:, :best]
         first = np.zeros(bound.shape, bool)
-        np.put_along_axis(first, np.argpartition(-bound, best - 1, axis=1)[:, :best], True, axis=1)
+        np.put_along_axis(first, promising, True, axis=1)
         visit(first)
-        reached = np.partition(found, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None] if found.shape[1] > NEIGHBOURS else np.zeros((n, 1))
-        more = ~first & (bound > 0) & (bound >= reached - ROUNDING)
+        reached = np.take_along_axis(found, promising[:, :, None], 1).reshape(n, -1)
+        reached = np.partition(reached, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
+        more = ~first & (bound > 0) & (bound >= reached[:, None] - ROUNDING)
         visit(more)
-        return [self._nearest_of(x) for x in found], int(first.sum() + more.sum())
+        return [self._nearest_of(x, least) for x, least in zip(found.reshape(n, -1), reached)], int(first.sum() + more.sum())
 
-    def _nearest_of(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
-        places = np.flatnonzero((cosines > 0) & (cosines >= least))
+    def _nearest_of(self, cosines: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest places and their cosines, nearest first, if enough have ``least``."""
+        places = np.flatnonzero(cosines >= least) if least > 0 else np.flatnonzero(cosines)
         places = places[np.lexsort((self.order[places], -cosines[places]))[:NEIGHBOURS]]
         return places, cosines[places]
 
-    def vote(self, term: np.ndarray, count: np.ndarray, places: np.ndarray) -> float:
-        """Share of label 1 among a text's neighbours; -1 without any.
+    def votes(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, near: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """For each text, the share of label 1 among its neighbours; -1 without any.
 
         Each counts with its squared cosine to the text, with weights that grow with a term's dependence on the label.
         """
-        if not len(places):
-            return -1.0
+        shares, bounds = np.full(len(near), -1.0), np.searchsorted(text, np.arange(len(near) + 1))
+        strong = ((1 + np.log(count)) * self.idf[term] * self.factor[term]).astype(np.float32)
         vector = np.zeros(len(self.idf), np.float32)
-        vector[term] = (1 + np.log(count)) * self.idf[term] * self.factor[term]
-        size = self.own_start[places + 1] - self.own_start[places]
-        at = _ranges(self.own_start[places], size)
-        weight = np.bincount(np.repeat(np.arange(len(places)), size), vector[self.own_term[at]] * self.own_weight[at])**2
-        return float((weight * self.label[places]).sum() / weight.sum())
+        for i, (places, _) in enumerate(near):
+            if len(places):
+                mine = slice(bounds[i], bounds[i + 1])
+                vector[term[mine]] = strong[mine]
+                own = self.order[places]
+                size = self.own_start[own + 1] - self.own_start[own]
+                at = _ranges(self.own_start[own], size)
+                weight = np.add.reduceat(vector[self.own_term[at]] * self.own_weight[at], np.cumsum(size) - size).astype(float)**2
+                shares[i] = (weight * self.label[places]).sum() / weight.sum()
+                vector[term[mine]] = 0
+        return shares
 
 
 def _example_terms(sample: DataFrame) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -248,51 +256,72 @@ def _document_frequencies(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarra
 
 
 class Model:
-    """Terms, index and calibration; everything in it is bounded by the sample's settings."""
+    """Index and calibration; everything in it is bounded by the sample's settings."""
 
     def __init__(self, docs: DataFrame, labels: DataFrame, label: str, per_class: int = EXAMPLES):
+        self.index = None
         sample, weights = labelled_sample(docs, labels, label, per_class)
+        sample = stored(sample)
         ids, label_of, row, term, count = _example_terms(sample)
-        self.terms = np.unique(term)
-        term = np.searchsorted(self.terms, term).astype(np.int32)
-        if len(np.unique(label_of)) < 2 or not len(self.terms):
-            self.terms, self.no_evidence = self.terms[:0], 0.5
+        if len(np.unique(label_of)) < 2 or not len(term):
+            self.no_evidence = 0.5
             return
-        frequency, total = _document_frequencies(docs, self.terms)
+        terms = np.unique(term)
+        term = np.searchsorted(terms, term).astype(np.int32)
+        frequency, total = _document_frequencies(docs, terms)
         idf = np.log((1 + total) / (1 + frequency)) + 0.1
         self.unknown = (np.log((1 + total) / 2) + 0.1)**2
-        self.index = Index(row, term, count, idf, label_of, ids, label_factor(row, term, label_of, len(idf)))
-        votes = np.zeros(len(self.index.example))
-        for first in range(0, len(votes), BATCH):
-            batch = self.index.example[first:first + BATCH]
-            a, b = np.searchsorted(row, [batch[0], batch[-1] + 1])
-            places = self.index.place_of[first:first + BATCH]
-            votes[places] = self._votes(np.searchsorted(batch, row[a:b]), term[a:b], count[a:b], np.zeros(len(batch)), places)[0]
-        weight = np.where(self.index.label > 0, weights[1], weights[0])
-        self.calibration = Calibration(votes[votes >= 0], self.index.label[votes >= 0], weight[votes >= 0])
-        silent = np.bincount(label_of, minlength=2) - np.bincount(self.index.label[votes >= 0].astype(int), minlength=2)
+        index = Index(row, term, count, idf, label_of, ids, label_factor(row, term, label_of, len(idf)), terms)
+        del row, term, count
+        self.index = docs.sparkSession.sparkContext.broadcast(index)
+        # Each example is judged by the others.
+        place = {x: i for i, x in enumerate(index.ids)}
+        votes = np.full(len(place), -1.0)
+        for doc_id, vote in self._example_votes(sample).collect():  # at most 2 * per_class rows, but for repeated ids
+            if doc_id in place:
+                votes[place[doc_id]] = max(votes[place[doc_id]], vote)
+        heard, known = votes >= 0, index.label
+        self.calibration = Calibration(votes[heard], known[heard], np.where(known > 0, weights[1], weights[0])[heard])
+        silent = np.bincount(label_of, minlength=2) - np.bincount(known[heard].astype(int), minlength=2)
         self.no_evidence = (silent[1] * weights[1] + 0.5) / (silent[1] * weights[1] + silent[0] * weights[0] + 1)
 
-    def _votes(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, unknown: np.ndarray,
-               without: np.ndarray | None = None) -> tuple[list[float], list[tuple[np.ndarray, np.ndarray]]]:
-        near, _ = self.index.nearest(text, term, count, unknown, without)
-        bounds = np.searchsorted(text, np.arange(len(unknown) + 1))
-        return [self.index.vote(term[a:b], count[a:b], places) for a, b, (places, _) in zip(bounds, bounds[1:], near)], near
+    def _example_votes(self, sample: DataFrame) -> DataFrame:
+        """doc_id and vote of the examples."""
+
+        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            place = {x: i for i, x in enumerate(self.index.value.ids)}
+            for batch in batches:
+                # An example without terms has no place; it can't be near any text, so any place serves.
+                own = np.array([place.get(x, 0) for x in batch.column("doc_id").to_pylist()])
+                votes = np.concatenate([np.zeros(0), *[v for _, v, _ in self._judged(batch.column("text"), own)]])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(votes)], ["doc_id", "vote"])
+
+        kind = sample.schema["doc_id"].dataType.simpleString()
+        return sample.select("doc_id", "text").mapInArrow(vote, f"doc_id {kind}, vote double")
+
+    def _judged(self, texts: pa.Array, own: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, list]]:
+        """For runs of texts: the first row, the votes, and the nearest examples; ``own`` are places to leave out."""
+        index = self.index.value
+        for first, row, term, count, unknown in _term_frequencies(texts, index.terms):
+            for start in range(0, len(unknown), BATCH):
+                a, b = np.searchsorted(row, [start, start + BATCH])
+                text, rest = row[a:b] - start, self.unknown * unknown[start:start + BATCH]
+                near, _ = index.nearest(text, term[a:b], count[a:b], rest,
+                                        None if own is None else own[first + start:first + start + len(rest)])
+                yield first + start, index.votes(text, term[a:b], count[a:b], near), near
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list]:
         """Calibrated scores, and the three nearest examples of each text."""
         scores, evidence = np.full(len(texts), self.no_evidence), [[] for _ in range(len(texts))]
-        if not len(self.terms):
+        if self.index is None:
             return scores, evidence
-        for first, row, term, count, unknown in _term_frequencies(texts, self.terms):
-            for start in range(0, len(unknown), BATCH):
-                a, b = np.searchsorted(row, [start, start + BATCH])
-                votes, near = self._votes(row[a:b] - start, term[a:b], count[a:b], self.unknown * unknown[start:start + BATCH])
-                for at, (vote, (places, cosines)) in enumerate(zip(votes, near), first + start):
-                    if len(places):
-                        scores[at] = self.calibration(vote)
-                        evidence[at] = [{"doc_id": self.index.ids[p], "label": int(self.index.label[p]), "cosine": c}
-                                        for p, c in zip(places[:3].tolist(), cosines[:3].tolist())]
+        index = self.index.value
+        for first, votes, found in self._judged(texts):
+            heard = np.flatnonzero(votes >= 0)
+            scores[first + heard] = self.calibration(votes[heard])
+            for at, (places, cosines) in enumerate(found, first):
+                evidence[at] = [{"doc_id": index.ids[p], "label": int(index.label[p]), "cosine": c}
+                                for p, c in zip(places[:3].tolist(), cosines[:3].tolist())]
         return scores, evidence
 
 
@@ -302,7 +331,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class
     Input columns of these names give way.  ``labels`` has doc_id and the label, 0 or 1; pass
     only the rows to learn from.
     """
-    model = docs.sparkSession.sparkContext.broadcast(Model(docs, labels, label, per_class))
+    model = Model(docs, labels, label, per_class)
     kept = [c for c in docs.columns if c.lower() not in ("toxicity", "toxicity_evidence")]
     text = kept.index("text")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -310,7 +339,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, found = model.value.score(batch.column(text))
+            scores, found = model.score(batch.column(text))
             near = pa.struct([("doc_id", batch.schema.field(kept.index("doc_id")).type), ("label", pa.int32()), ("cosine", pa.float64())])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(found, pa.list_(near))],
                                              [*kept, "toxicity", "toxicity_evidence"])

@@ -154,7 +154,7 @@ def test_nearest_examples_against_all_cosines():
     weight /= np.maximum(np.linalg.norm(weight, axis=1, keepdims=True), 1e-9)
     texts = np.setdiff1d(np.arange(0, 3000, 50), [7])
     mine = np.isin(row, texts)
-    own = index.place_of[np.searchsorted(index.example, texts)]
+    own = index.place_of[np.searchsorted(np.unique(row), texts)]
     near, visited = index.nearest(np.searchsorted(texts, row[mine]), term[mine], count[mine], np.zeros(len(texts)), own)
     assert visited < 0.5 * len(texts) * index.blocks
     for i, (places, cosines) in zip(texts, near):
