@@ -8,7 +8,9 @@ number of all matching rows as ``count``; rows are paged before anything is nest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import document_code
@@ -17,7 +19,7 @@ from ..functions.text import contains_text, item_label
 from ..operators.filters import filter_all, filter_ids, filter_item_type, page_rows, search_by_parent, with_count
 from ..operators.nesting import attach_parent, nest_children
 from ..operators.skew import split_join
-from ..schema import TABLES
+from ..schema import CODE_PREFIXES, KEYS, TABLES
 from ..sources.tables import Ledger
 
 USER_COLUMNS = [f.name for f in TABLES["staff_users"].fields]
@@ -223,3 +225,44 @@ def listing_counts(spark: SparkSession, location: str, start=None, end=None) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _matches(t: Ledger, search: str | None, start, end) -> dict[str, DataFrame]:
+    """For every listing and picker, the rows that match: id_seq, value and label."""
+    s, i, po, b = t["suppliers"], t["catalog_items"], t["purchase_orders"], t["batch_orders"]
+    of_supplier = search_by_parent(po, s, "supplier_id", ["supplier_name", "contact_name"], search)
+    of_product = search_by_parent(b, i, "inventory_id", ["item_name"], search)
+    suppliers = filter_all(s, [contains_text(["supplier_name", "contact_name"], search)])
+    days = [created_between("created_at", start, end)]
+
+    def rows(df: DataFrame, table: str, label: Column | None = None) -> DataFrame:
+        label = document_code(CODE_PREFIXES[table], "id_seq") if label is None else label
+        return df.select("id_seq", F.col(KEYS[table]).alias("value"), label.alias("label"))
+
+    return {
+        "suppliers": rows(filter_all(suppliers, days), "suppliers"),
+        "items": rows(filter_all(i, [contains_text(["item_name", "item_type"], search), *days]), "catalog_items"),
+        "purchase_orders": rows(filter_all(of_supplier, days), "purchase_orders"),
+        "batch_orders": rows(filter_all(of_product, days), "batch_orders"),
+        "sales": rows(filter_all(t["sale_orders"], days), "sale_orders"),
+        "supplier_options": rows(suppliers, "suppliers", F.col("supplier_name")),
+        "item_options": rows(filter_all(i, [contains_text(["item_name"], search)]), "catalog_items", item_label()),
+        "purchase_order_options": rows(of_supplier, "purchase_orders"),
+        "batch_order_options": rows(of_product, "batch_orders"),
+    }
+
+
+def listing_pages(spark: SparkSession, location: str, search: str | None = None, start=None, end=None,
+                  page: int = 1, take: int = 5) -> DataFrame:
+    """One page of every listing and picker, newest first, as values and labels, each with the number of all its matches.
+
+    Day bounds apply to the listings only, and the search to all but sales.  A page past the end is empty.
+    """
+    pages = []
+    for name, matching in _matches(Ledger(spark, location), search, start, end).items():
+        # At most ``take`` rows come together.
+        newest = F.reverse(F.array_sort(F.collect_list(F.struct("id_seq", "value", "label"))))
+        shown = page_rows(matching, "id_seq", page, take).agg(newest.alias("rows"))
+        pages.append(with_count(shown, matching).select(
+            F.lit(name).alias("listing"), "count", F.transform("rows", lambda r: F.struct(r.value.alias("value"), r.label.alias("label"))).alias("results")))
+    return reduce(DataFrame.unionByName, pages)
