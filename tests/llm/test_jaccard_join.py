@@ -46,6 +46,22 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, seed, width, percent):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()), key=str) == all_pairs(rows, width, percent)
 
 
+def test_large_family_in_blocks(spark, monkeypatch):
+    """Made-up copies of one text, half of them just too different to link, compared in many small blocks."""
+    monkeypatch.setattr("lotledger.llm.jaccard_join.BLOCK", 7)
+    rnd = random.Random(4)
+    base, rows = [f"word{i}" for i in range(150)], []
+    for i in range(120):
+        text = list(base)
+        for _ in range(rnd.choice([1, 2, 3, 4, 5, 6])):
+            text[rnd.randrange(len(text))] = rnd.choice(["other", "more", f"own{i}"])
+        rows.append((i, " ".join(text)))
+    expected = all_pairs(rows, 4, 85)
+    assert 10 < len({group for _, _, group in expected}) < 110
+    got = linked_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), 4, 85)
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()), key=str) == expected
+
+
 def test_copy_with_rare_words_added(spark):
     """Made-up texts: one, and a copy followed by words that are rarer than all of its own."""
     text = [f"word{i}" for i in range(100)]
