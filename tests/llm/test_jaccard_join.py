@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from lotledger.llm.jaccard_join import linked_groups
+from lotledger.llm.jaccard_join import _across, linked_groups
 
 
 def all_pairs(rows, width, percent):
@@ -83,3 +83,12 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert linked_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pairs_out_of_reach_make_no_rows(spark):
+    """Of three sets in different components that may be equal by their parts, the third meets the others at its last n-gram."""
+    place = {"many": 3, "most": 1, "largest": 1, "n": 100, "usable": 100, "end": 5, "bits": 0, "parts": [0] * 16, "gram": 7}
+    rows = [{**place, "set": i, "component": i, "pos": pos, "rank": 0} for i, pos in ((1, 0), (2, 0), (3, 99))]
+    schema = "gram long, set long, component long, largest long, many long, most long, n long, usable long, end long, pos long, rank long, bits long, parts array<long>"
+    found = _across(spark.createDataFrame(rows, schema), 85).collect()
+    assert [(*sorted((r.a, r.b)), r.a_n, r.a_rest, r.b_n, r.b_rest) for r in found] == [(1, 2, 100, 99, 100, 99)]
