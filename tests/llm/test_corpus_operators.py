@@ -166,6 +166,26 @@ def test_nearest_examples_against_all_cosines():
         assert cosines == pytest.approx(np.sort(want[want > 0])[::-1][:toxicity.NEIGHBOURS], abs=1e-5)
 
 
+def test_nearest_examples_in_small_steps(monkeypatch):
+    """However few postings are added up at a time, the nearest examples are the same."""
+    rng = np.random.default_rng(5)
+    row, term = np.argwhere(rng.random((2000, 500)) < 0.04).T
+    count = np.ones(len(row), int)
+    index = toxicity.Index(row, term, count, np.ones(500), rng.integers(0, 2, 2000), list(range(2000)))
+    texts = row < 100
+    steps, ranges = [], toxicity.ranges
+    monkeypatch.setattr(toxicity, "ranges", lambda start, size: steps.append(size.sum()) or ranges(start, size))
+    search = lambda: index.nearest(row[texts], term[texts], count[texts], np.zeros(100))[0]
+    whole = search()
+    most = max(steps)
+    steps.clear()
+    monkeypatch.setattr(toxicity, "POSTINGS", 10_000)
+    few = search()
+    assert max(steps[1:]) < 20_000 < most  # the first step lists blocks, not postings
+    for (a, x), (b, y) in zip(whole, few):
+        assert a.tolist() == b.tolist() and x.tolist() == y.tolist()
+
+
 def test_binomial_bound_and_cutoffs():
     assert quality_rules.at_most(0, 100, 0.01) == pytest.approx(0.99**100)
     good, bad = np.zeros(101, int), np.zeros(101, int)
