@@ -196,3 +196,14 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_table_is_searched_for_new_rows_once(spark):
+    from lotledger.operators.changes import append_rows
+    from lotledger.schema import TABLES
+    rows = [tuple(f"{f.name} {n}" if f.dataType.simpleString() == "string" else None for f in TABLES["suppliers"].fields) for n in range(3)]
+    stored, new = spark.createDataFrame(rows[:2], TABLES["suppliers"]), spark.createDataFrame(rows[1:], TABLES["suppliers"])
+    table = append_rows(stored, "suppliers", new)
+    assert sorted(r.supplier_id for r in table.collect()) == ["supplier_id 0", "supplier_id 1", "supplier_id 2"]
+    # Reading the result again joins nothing.
+    assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString()

@@ -41,11 +41,11 @@ def test_rows_with_keys_with_few_and_many_keys(tables, monkeypatch):
     assert sorted(skew.rows_with_keys(big, keyed, "key").select(*want[0].asDict()).collect()) == want
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
 @pytest.mark.parametrize("few, some", [(500_000, 4_000_000), (3, 4_000_000), (3, 5)])
-def test_rows_with_and_without_keys_make_up_the_table(tables, monkeypatch, few, some):
+def test_filter_join_equals_a_plain_join(tables, monkeypatch, few, some, how):
     big, keyed = tables
     monkeypatch.setattr(skew, "BROADCAST_KEYS", few)
     monkeypatch.setattr(skew, "BROADCAST_HASHES", some)
-    found = [sorted(df.select("row_id", "key").collect(), key=repr)
-             for df in (skew.rows_with_keys(big, keyed, "key"), skew.rows_without_keys(big, keyed, "key"))]
-    assert found == [sorted(big.join(keyed, "key", how).select("row_id", "key").collect(), key=repr) for how in ("left_semi", "left_anti")]
+    found, plain = (df.select("row_id", "key").collect() for df in (skew.filter_join(big, keyed, "key", how), big.join(keyed, "key", how)))
+    assert sorted(found, key=repr) == sorted(plain, key=repr)
